@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakefolio.operators import gold
+from lakefolio.operators import analytics, gold
 from lakefolio.plans.layers import silver_tables
 
 
@@ -41,3 +41,49 @@ def etf_holder_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 def top_held_etfs(spark: SparkSession, raw_root: str) -> DataFrame:
     """The ten most widely held ETFs across all dates."""
     return gold.top_held_etfs(etf_holder_counts(spark, raw_root))
+
+
+def _allocation_once(spark: SparkSession, raw_root: str) -> DataFrame:
+    return asset_allocation_cash_once(spark, raw_root)
+
+
+def portfolio_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per customer and date: profile, position count, largest position, weights."""
+    return analytics.portfolio_summary(customer_portfolio_daily(spark, raw_root))
+
+
+def asset_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers and assets per date and asset band."""
+    return analytics.asset_distribution(_allocation_once(spark, raw_root))
+
+
+def investment_by_risk(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers, cash, ETF value and ETF share per date and risk profile."""
+    return analytics.investment_by_risk(_allocation_once(spark, raw_root))
+
+
+def investment_by_age_and_assets(spark: SparkSession, raw_root: str) -> DataFrame:
+    """ETF share and mean position count per date, age decade and asset band."""
+    silver = silver_tables(spark, raw_root)
+    summary = analytics.portfolio_summary(gold.customer_portfolio_daily(silver))
+    return analytics.investment_by_age_and_assets(summary, silver.customers)
+
+
+def etf_holding_weights(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each ETF's share of all valued positions per date."""
+    return analytics.etf_holding_weights(customer_portfolio_daily(spark, raw_root))
+
+
+def popular_etfs_for_segment(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The five most held ETFs per grade and risk-profile segment."""
+    return analytics.popular_etfs_for_segment(customer_portfolio_daily(spark, raw_root))
+
+
+def approx_etf_holder_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Estimated distinct holders per ETF and date, from mergeable sketches."""
+    return analytics.approx_etf_holder_counts(customer_portfolio_daily(spark, raw_root))
+
+
+def approx_asset_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate total-asset quartiles and 90th percentile per date and grade."""
+    return analytics.approx_asset_quantiles(_allocation_once(spark, raw_root))
