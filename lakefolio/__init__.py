@@ -9,3 +9,11 @@ composed in ``lakefolio.plans`` and ``lakefolio.streaming``.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs of this package are shipped to executors by value, so Python
+# workers need not have the package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -8,7 +8,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from lakefolio.session import build_session  # noqa: E402
+from lakefolio.session import build_session
 
 RAW_TABLES = ["customer_master", "customer_cash_portfolio", "customer_etf_portfolio",
               "etf_feed_responses", "prospectus_pages", "search_questions", "job_run_log",
