@@ -73,12 +73,17 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
     "etf_trades": ETF_TRADES,
 }
 
+EMBEDDINGS = T.StructType([T.StructField("vec_id", L, True),
+                           T.StructField("embedding", T.ArrayType(T.FloatType(), True), True),
+                           T.StructField("label", I, True)])
+
 # Raw inputs that feed the landing tables and the document side.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "etf_feed_responses": FEED_RESPONSES,
     "prospectus_pages": PROSPECTUS_PAGES,
     "search_questions": SEARCH_QUESTIONS,
     "job_run_log": JOB_RUN_LOG,
+    "embeddings": EMBEDDINGS,
 }
 
 
