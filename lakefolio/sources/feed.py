@@ -33,33 +33,38 @@ MASTER_COLUMNS = ["bas_dd", "isu_cd", "isu_nm", "idx_ind_nm", "list_shrs", "load
                   "source_sys"]
 
 
-def _is_json(body: Column) -> Column:
-    # json_object_keys is NULL exactly when the text is not a JSON object.
-    return F.json_object_keys(body).isNotNull()
+PARSE_SCHEMA = T.StructType([*BODY_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType(), True)])
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Successful responses with their body parsed: fetch columns plus ``records``."""
+    """Successful responses with their body parsed once: fetch columns plus ``records``.
+
+    A body that is not a JSON object lands in the corrupt-record column and
+    the fetch is not usable; the validity test and the parse are one pass.
+    """
     ok = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    ok = ok.where(_is_json(F.col("body")))
-    return ok.select("fetch_id", "bas_dd_api", "fetched_at",
-                     F.from_json("body", BODY_SCHEMA)["OutBlock_1"].alias("records"))
+    # Responses are few but large; spreading them over the cores parallelizes the parse.
+    ok = ok.repartition(responses.sparkSession.sparkContext.defaultParallelism, "fetch_id")
+    j = F.from_json("body", PARSE_SCHEMA, PARSE_OPTIONS)
+    parsed = ok.select("fetch_id", "bas_dd_api", "fetched_at", j.alias("j"))
+    return parsed.where(F.col("j._corrupt_record").isNull()).select(
+        "fetch_id", "bas_dd_api", "fetched_at",
+        F.coalesce(F.col("j.OutBlock_1"), F.array().cast(BODY_SCHEMA["OutBlock_1"].dataType))
+        .alias("records"))
 
 
 def chosen_fetches(responses: DataFrame) -> DataFrame:
     """Per feed date, the response to load: status 200 with a JSON body, latest
     ``fetched_at``, ties to the larger ``fetch_id``. Columns: fetch columns + ``records``.
 
-    The choice is an aggregate (``max`` of a struct) with map-side partial
-    aggregation, and only the chosen bodies are parsed.
+    The choice is a ``max_by`` aggregate with map-side partial aggregation, so
+    one parsed response per date and task crosses the shuffle.
     """
-    ok = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull()
-                         & _is_json(F.col("body")))
-    latest = (ok.groupBy("bas_dd_api")
-              .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
-              .select(F.col("m.fetch_id").alias("fetch_id")))
-    chosen = ok.join(latest, "fetch_id", "left_semi")
-    return parsed_responses(chosen)
+    parsed = parsed_responses(responses)
+    best = parsed.groupBy("bas_dd_api").agg(F.max_by(
+        F.struct("fetch_id", "fetched_at", "records"), F.struct("fetched_at", "fetch_id")).alias("c"))
+    return best.select("c.fetch_id", "bas_dd_api", "c.fetched_at", "c.records")
 
 
 def flatten_records(parsed: DataFrame) -> DataFrame:
@@ -101,24 +106,40 @@ def _load_ts(now: _dt.datetime | None) -> Column:
     return F.current_timestamp() if now is None else ts_literal(now)
 
 
+def _trade_struct(r: Column | None, code: Column | None, source: str) -> Column:
+    fields = ["isu_cd", "isu_nm", "idx_ind_nm", *MARKET_FIELDS]
+    typed_null = F.lit(None).cast("string")
+    cols = []
+    for f in fields:
+        if r is not None:
+            cols.append(r[f.upper()].alias(f))
+        else:
+            cols.append((code if f == "isu_cd" else typed_null).alias(f))
+    return F.struct(*cols, F.lit(source).alias("source_sys"))
+
+
 def daily_trades(responses: DataFrame, fallback_codes: Sequence[str] = DEFAULT_FALLBACK_CODES,
                  now: _dt.datetime | None = None, dates: Sequence[str] | None = None) -> DataFrame:
     """Landing trades: one row per record of each date's chosen response.
 
     Values stay the strings received; ``bas_dd`` is the feed date written
     ``yyyy-MM-dd``. A date whose chosen response is empty gets one placeholder
-    row per fallback code. ``dates`` (``yyyyMMdd``) limits the load to those dates.
+    row per fallback code. ``dates`` (``yyyyMMdd``) limits the load to those
+    dates. Records and placeholders come from one ``explode`` over the chosen
+    responses, so each body is parsed once.
     """
     if dates is not None:
         responses = responses.where(F.col("bas_dd_api").isin(list(dates)))
     load_ts = _load_ts(now)
     chosen = chosen_fetches(responses)
-    flat = flatten_records(chosen.where(F.size("records") > 0))
-    records = flat.select(
-        api_to_iso("bas_dd_api").alias("bas_dd"), "isu_cd", "isu_nm", "idx_ind_nm",
-        *MARKET_FIELDS, "bas_dd_api", load_ts.alias("load_ts"),
-        F.lit(FEED_SOURCE).alias("source_sys"))
-    return records.unionByName(_fallback_rows(chosen, fallback_codes, load_ts, TRADE_COLUMNS))
+    placeholders = F.array(*[_trade_struct(None, F.lit(c), FALLBACK_SOURCE) for c in fallback_codes])
+    rows = F.when(F.size("records") > 0,
+                  F.transform("records", lambda r: _trade_struct(r, None, FEED_SOURCE))
+                  ).otherwise(placeholders)
+    out = chosen.select("bas_dd_api", F.explode(rows).alias("t"))
+    return out.select(api_to_iso("bas_dd_api").alias("bas_dd"), "t.isu_cd", "t.isu_nm", "t.idx_ind_nm",
+                      *[F.col(f"t.{m}") for m in MARKET_FIELDS], "bas_dd_api",
+                      load_ts.alias("load_ts"), "t.source_sys")
 
 
 def extract_etf_master(responses: DataFrame, master_only: bool = False) -> DataFrame:
@@ -128,10 +149,9 @@ def extract_etf_master(responses: DataFrame, master_only: bool = False) -> DataF
     received. The first occurrence is a ``min_by`` over the array position, an
     aggregate with partial aggregation rather than a sort.
     """
-    chosen = chosen_fetches(responses)
     if master_only:
-        chosen = chosen.where(F.substring("bas_dd_api", 7, 2) == "01")
-    flat = flatten_records(chosen)
+        responses = responses.where(F.substring("bas_dd_api", 7, 2) == "01")
+    flat = flatten_records(chosen_fetches(responses))
     first = (flat.groupBy("bas_dd_api", "isu_cd")
              .agg(F.min_by(F.struct("isu_nm", "idx_ind_nm", "list_shrs"), F.col("position")).alias("r")))
     return first.select(api_to_iso("bas_dd_api").alias("bas_dd"), "bas_dd_api", "isu_cd",
@@ -152,5 +172,6 @@ def monthly_master(responses: DataFrame, fallback_codes: Sequence[str] = DEFAULT
     first = extract_etf_master(responses, master_only=True)
     records = first.select("bas_dd", "isu_cd", "isu_nm", "idx_ind_nm", "list_shrs",
                            load_ts.alias("load_ts"), F.lit(FEED_SOURCE).alias("source_sys"))
-    chosen = chosen_fetches(responses).where(F.substring("bas_dd_api", 7, 2) == "01")
-    return records.unionByName(_fallback_rows(chosen, fallback_codes, load_ts, MASTER_COLUMNS))
+    month_starts = responses.where(F.substring("bas_dd_api", 7, 2) == "01")
+    return records.unionByName(_fallback_rows(chosen_fetches(month_starts), fallback_codes, load_ts,
+                                              MASTER_COLUMNS))
