@@ -139,3 +139,99 @@ ETF_HOLDER_COUNTS_SQL = SILVER_SQL + "\nSELECT * FROM holder_counts"
 
 TOP_HELD_ETFS_SQL = SILVER_SQL + """
 SELECT * FROM holder_counts ORDER BY holder_cnt DESC, bas_dd, etf_code LIMIT 10"""
+
+_BAND = ("CASE WHEN {v} IS NULL THEN NULL WHEN {v} < 10000000 THEN 'under_10m' "
+         "WHEN {v} < 100000000 THEN '10m_100m' WHEN {v} < 1000000000 THEN '100m_1b' ELSE '1b_plus' END")
+
+SUMMARY_SQL = SILVER_SQL + """
+, summary_base AS (
+  SELECT bas_dd, customer_id, max(customer_grade) AS customer_grade, max(risk_profile_name) AS risk_profile_name,
+         count(*) FILTER (WHERE etf_code IS NOT NULL AND qty > 0) AS position_cnt,
+         arg_min(etf_code, (-etf_eval_amt, etf_code)) FILTER (WHERE etf_eval_amt IS NOT NULL) AS largest_etf_code,
+         coalesce(max(cash_amt), 0) AS cash_amt, coalesce(sum(etf_eval_amt), 0) AS etf_eval_amt
+  FROM portfolio GROUP BY bas_dd, customer_id
+), summary AS (
+  SELECT bas_dd, customer_id, customer_grade, risk_profile_name, position_cnt, largest_etf_code, cash_amt,
+         etf_eval_amt, cash_amt + etf_eval_amt AS total_asset,
+         CASE WHEN cash_amt + etf_eval_amt <> 0 THEN cash_amt / (cash_amt + etf_eval_amt) END AS cash_weight,
+         CASE WHEN cash_amt + etf_eval_amt <> 0 THEN etf_eval_amt / (cash_amt + etf_eval_amt) END AS etf_weight
+  FROM summary_base
+)"""
+
+PORTFOLIO_SUMMARY_SQL = SUMMARY_SQL + "\nSELECT * FROM summary"
+
+ASSET_DISTRIBUTION_SQL = SILVER_SQL + f"""
+SELECT bas_dd, {_BAND.format(v='total_asset')} AS asset_band, count(*) AS customer_cnt,
+       sum(total_asset) AS total_asset, sum(etf_eval_amt) AS etf_eval_amt
+FROM alloc_once GROUP BY ALL"""
+
+INVESTMENT_BY_RISK_SQL = SILVER_SQL + """
+SELECT bas_dd, risk_profile_name, count(*) AS customer_cnt, sum(cash_amt) AS cash_amt,
+       sum(etf_eval_amt) AS etf_eval_amt,
+       CASE WHEN sum(cash_amt) + sum(etf_eval_amt) <> 0
+            THEN sum(etf_eval_amt) / (sum(cash_amt) + sum(etf_eval_amt)) END AS etf_share
+FROM alloc_once GROUP BY ALL"""
+
+ETF_HOLDING_WEIGHTS_SQL = SILVER_SQL + """
+, per_code AS (
+  SELECT bas_dd, etf_code, max(etf_name) AS etf_name, sum(etf_eval_amt) AS etf_eval_amt
+  FROM portfolio WHERE etf_eval_amt IS NOT NULL GROUP BY ALL
+)
+SELECT bas_dd, etf_code, etf_name, etf_eval_amt,
+       CASE WHEN sum(etf_eval_amt) OVER (PARTITION BY bas_dd) <> 0
+            THEN etf_eval_amt / sum(etf_eval_amt) OVER (PARTITION BY bas_dd) END AS weight
+FROM per_code"""
+
+POPULAR_ETFS_FOR_SEGMENT_SQL = SILVER_SQL + """
+, held AS (
+  SELECT * FROM portfolio WHERE qty > 0 AND etf_name IS NOT NULL AND customer_grade IS NOT NULL
+                            AND risk_profile_name IS NOT NULL
+), per_code AS (
+  SELECT customer_grade, risk_profile_name, etf_code, count(DISTINCT customer_id) AS holder_cnt,
+         arg_max(etf_name, bas_dd) AS etf_name
+  FROM held GROUP BY ALL
+)
+SELECT customer_grade, risk_profile_name, rank, etf_code, etf_name, holder_cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_grade, risk_profile_name
+                                    ORDER BY holder_cnt DESC, etf_code) AS INTEGER) AS rank FROM per_code)
+WHERE rank <= 5"""
+
+_LIMITS = {"VVIP": (50000000, 800000000, 7, 10, 50, 300), "VIP": (20000000, 300000000, 5, 7, 30, 200),
+           "GOLD": (5000000, 120000000, 3, 5, 10, 120)}
+_STD = (100000, 30000000, 1, 3, 1, 50)
+_LIMIT_NAMES = ["min_cash", "max_cash", "min_etf", "max_etf", "min_qty", "max_qty"]
+_LIMIT_TYPES = ["BIGINT", "BIGINT", "INTEGER", "INTEGER", "INTEGER", "INTEGER"]
+
+
+def _limit_sql(i: int) -> str:
+    whens = " ".join(f"WHEN g = '{g}' THEN {v[i]}" for g, v in _LIMITS.items())
+    return f"CAST(CASE {whens} ELSE {_STD[i]} END AS {_LIMIT_TYPES[i]}) AS {_LIMIT_NAMES[i]}"
+
+
+PROFILES_SQL = SILVER_SQL + f"""
+, profiles AS (
+  SELECT customer_id, bas_dd, g AS customer_grade, lv AS risk_profile_level,
+         CASE lv WHEN 1 THEN '공격투자형' WHEN 2 THEN '적극투자형' WHEN 3 THEN '위험중립형'
+                 WHEN 4 THEN '안정추구형' WHEN 5 THEN '안정형' END AS risk_profile_name,
+         {", ".join(_limit_sql(i) for i in range(6))}
+  FROM (SELECT *, coalesce(customer_grade, '일반') AS g, CAST(coalesce(risk_profile_level, 3) AS INTEGER) AS lv
+        FROM s_customers)
+)"""
+
+CUSTOMER_PROFILE_DEFAULTS_SQL = PROFILES_SQL + "\nSELECT * FROM profiles"
+
+HOLDING_SHORTFALL_SQL = PROFILES_SQL + """
+, counts AS (SELECT customer_id, bas_dd, count(DISTINCT etf_code) AS hold_cnt FROM s_holdings GROUP BY ALL)
+SELECT p.customer_id, p.bas_dd, p.customer_grade, coalesce(c.hold_cnt, 0) AS hold_cnt, p.min_etf, p.max_etf,
+       CAST(greatest(p.min_etf - coalesce(c.hold_cnt, 0), 0) AS INTEGER) AS add_min,
+       CAST(greatest(p.min_etf - coalesce(c.hold_cnt, 0),
+                     CASE WHEN coalesce(c.hold_cnt, 0) < p.max_etf THEN 1 ELSE 0 END) AS INTEGER) AS add_if_buying
+FROM profiles p LEFT JOIN counts c ON c.customer_id = p.customer_id AND c.bas_dd = p.bas_dd"""
+
+INVESTMENT_BY_AGE_AND_ASSETS_SQL = SUMMARY_SQL + f"""
+SELECT s.bas_dd, CAST(floor((CAST(substr(s.bas_dd, 1, 4) AS INTEGER) - m.birth_year) / 10) * 10 AS INTEGER) AS age_decade,
+       {_BAND.format(v='s.total_asset')} AS asset_band, count(*) AS customer_cnt,
+       CASE WHEN sum(s.total_asset) <> 0 THEN sum(s.etf_eval_amt) / sum(s.total_asset) END AS etf_share,
+       avg(s.position_cnt) AS avg_position_cnt
+FROM summary s LEFT JOIN s_customers m ON m.customer_id = s.customer_id AND m.bas_dd = s.bas_dd
+GROUP BY 1, 2, 3"""

@@ -13,6 +13,17 @@ CASES = [
     ("etf_market_daily", sql.ETF_MARKET_DAILY_SQL),
     ("etf_holder_counts", sql.ETF_HOLDER_COUNTS_SQL),
     ("top_held_etfs", sql.TOP_HELD_ETFS_SQL),
+    ("portfolio_summary", sql.PORTFOLIO_SUMMARY_SQL),
+    ("asset_distribution", sql.ASSET_DISTRIBUTION_SQL),
+    ("investment_by_risk", sql.INVESTMENT_BY_RISK_SQL),
+    ("etf_holding_weights", sql.ETF_HOLDING_WEIGHTS_SQL),
+    ("popular_etfs_for_segment", sql.POPULAR_ETFS_FOR_SEGMENT_SQL),
+    ("investment_by_age_and_assets", sql.INVESTMENT_BY_AGE_AND_ASSETS_SQL),
+]
+
+SNAPSHOT_CASES = [
+    ("customer_profile_defaults", sql.CUSTOMER_PROFILE_DEFAULTS_SQL),
+    ("holding_shortfall", sql.HOLDING_SHORTFALL_SQL),
 ]
 
 
@@ -23,3 +34,11 @@ def test_matches_reference_sql(spark, request, folder, name, query):
     got = getattr(jobs, name)(spark, root).collect()
     want = duck(root, query)
     rows_equal(got, want)
+
+
+@pytest.mark.parametrize("name,query", SNAPSHOT_CASES, ids=[c[0] for c in SNAPSHOT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_snapshot_steps_match_reference_sql(spark, request, folder, name, query):
+    from lakefolio.jobs import snapshots
+    root = request.getfixturevalue(folder)
+    rows_equal(getattr(snapshots, name)(spark, root).collect(), duck(root, query))
