@@ -51,7 +51,13 @@ def customer_portfolio_daily(silver: Silver) -> DataFrame:
     m = silver.customers.select("bas_dd", "customer_id", "customer_grade",
                                 "risk_profile_level", "risk_profile_name")
     cash = silver.cash.select("customer_id", "bas_dd", "cash_amt")
-    hold = silver.holdings.select("customer_id", "bas_dd", "etf_code", "qty")
+    # Only master dates can match; the distinct master dates (one row per calendar
+    # date, so bounded) prune holdings and cash before the big shuffles, and the
+    # semi-join is pushed below the silver dedup aggregate.
+    dates = F.broadcast(m.select("bas_dd").distinct())
+    cash = cash.join(dates, "bas_dd", "left_semi")
+    hold = (silver.holdings.select("customer_id", "bas_dd", "etf_code", "qty")
+            .join(dates, "bas_dd", "left_semi"))
     names = silver.etf_master.select(F.col("isu_cd").alias("etf_code"), "bas_dd",
                                      F.col("isu_nm").alias("etf_name"), "idx_ind_nm")
     px = silver.trades.select(F.col("isu_cd").alias("etf_code"), "bas_dd", "tdd_clsprc")
