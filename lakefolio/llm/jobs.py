@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefolio.llm import language, line_quality, personal_data, quality_rank, secret_scan, url_filter
+from lakefolio.llm import (
+    decontaminate, language, line_quality, personal_data, quality_rank, secret_scan, subwords, url_filter,
+    warc)
 from lakefolio.llm import spans as sp
+from lakefolio.llm.near_duplicates import near_duplicate_groups
 from lakefolio.session import new_run_dir
 
 #: Host, path and verdict of the rules that the page table is judged by.
@@ -77,3 +82,34 @@ def languages(spark: SparkSession, raw_root: str) -> DataFrame:
     model = language.learn_languages(docs.where(~_held_out(4, 2)))
     return (language.identify_language(docs.select("doc_id", "text"), model)
             .select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted"))
+
+
+def archived_pages(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write every page to web archives, normalise them, and report each record as read back."""
+    folder = new_run_dir(spark, "archives")
+    pages = spark.read.parquet(f"{raw_root}/pages.parquet").select("page_id", "url", "html")
+    warc.write_archives(warc.plan_revisits(pages, "page_id", "html"), f"{folder}/streams", "page_id", "url", "html")
+    warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/archives")
+    return warc.read_archives(spark, f"{folder}/archives").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    benchmark = spark.read.parquet(f"{raw_root}/benchmark.parquet")
+    found = decontaminate.mark_leaks(documents(spark, raw_root).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.coverage").alias("coverage"))
+
+
+def near_duplicates(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id."""
+    return near_duplicate_groups(documents(spark, raw_root).select("doc_id", "text"))
+
+
+def subword_ids(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
+    """Subword ids of every document, and whether they decode to its text."""
+    model = model_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encoded = subwords.decode_texts(subwords.encode_texts(documents(spark, raw_root).select("doc_id", "text"), model), model)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
