@@ -140,7 +140,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
             yield pd.DataFrame({"records": [count]})
 
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    return found.repartition("path").mapInPandas(rewrite, "records long").agg(F.sum("records")).first()[0] or 0
+    # a stated number of partitions, as adaptive execution would put these short rows into one task
+    return found.repartition(max(1, found.count()), "path").mapInPandas(rewrite, "records long").agg(F.sum("records")).first()[0] or 0
 
 
 def parse_record(member: bytes) -> tuple[str, str, str | None, int, str]:
@@ -170,7 +171,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
 
     entry = F.split("value", "\t")
+    span = F.floor(F.col("offset") / SPAN)
     index = (spark.read.option("pathGlobFilter", "*.idx").text(folder)
              .select(entry[0].alias("archive"), entry[1].cast("long").alias("offset"), entry[2].cast("long").alias("length")))
-    return (index.repartition("archive", F.floor(F.col("offset") / SPAN)).sortWithinPartitions("archive", "offset")
+    spans = index.select("archive", span).distinct().count()
+    return (index.repartition(max(1, spans), "archive", span).sortWithinPartitions("archive", "offset")
             .mapInPandas(read, RECORDS))
