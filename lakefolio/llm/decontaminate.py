@@ -183,7 +183,8 @@ def _finder(items: Broadcast, kind: T.DataType, min_match: int, min_coverage: fl
     def leaks(texts: pd.Series) -> pd.Series:
         index = _indexed(items.value, min_match)
         return pd.Series([[{"item": i, "coverage": c} for i, c in index.leaks(t, min_coverage)] for t in texts], dtype=object)
-    return leaks
+    # Spark would run a deterministic function again for a filter on its result
+    return leaks.asNondeterministic()
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",

@@ -31,9 +31,6 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 
 SPACE = "▁"
 NONE = -math.inf
-#: Where the last piece starts, its id (below 0: a character without a piece), the score, and the
-#: starts from which a piece may still be under way.
-State = tuple[int, int, float, list[int]]
 
 
 class Subwords:
@@ -119,33 +116,13 @@ class Subwords:
 
     # --- forward states
 
-    def extend(self, word: str, end: int, states: list[State]) -> State:
-        """The state of ``word[:end]`` from the states of all shorter prefixes."""
-        best, best_score, still = None, NONE, []
-        for start in (*states[-1][3], end - 1):  # longest piece first
-            piece = self.begun.get(word[start:end])
-            if piece is None:
-                continue
-            still.append(start)
-            if piece < 0:
-                continue
-            if not self.bpe:
-                score = states[start][2] + self.scores[piece]
-                if score > best_score:
-                    best, best_score = (start, piece), score
-            elif best is None:
-                before = states[start][1]
-                known = True if start == 0 or before < 0 else self._apart.get((before, piece))
-                if known or (known is None and self.apart(before, piece)):
-                    best, best_score = (start, piece), 0.0
-        if best is None or (not self.bpe and word[end - 1] not in self.ids
-                            and states[end - 1][2] + self.unknown > best_score):
-            best, best_score = (end - 1, -1), states[end - 1][2] + self.unknown
-        return *best, best_score, still
-
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Ids of distinct words, each taken with a leading space mark."""
-        found, last, states = {}, "", [(0, -1, 0.0, ())]
+        begun, apart, bpe, scores = self.begun.get, self._apart.get, self.bpe, self.scores
+        found, last = {}, ""
+        # forward states of every prefix of the word: where its last piece starts, that piece (below 0: a character
+        # without one), the score, and the starts from which a longer piece may still be under way
+        starts, pieces, totals, opened = [0], [-1], [0.0], [()]
         for word in sorted(words):
             marked = SPACE + word
             same = min(len(marked), len(last))
@@ -153,18 +130,39 @@ class Subwords:
                 same = 0
                 while marked[same] == last[same]:
                     same += 1
-            del states[same + 1:]
+            for states in (starts, pieces, totals, opened):
+                del states[same + 1:]
             for end in range(same + 1, len(marked) + 1):
-                states.append(self.extend(marked, end, states))
-            ids, at = [], len(marked)
-            while at:
-                start, piece = states[at][:2]
-                if piece >= 0:
-                    ids.append(piece)
+                at, best, total, still = end - 1, -1, NONE, []
+                for start in (*opened[-1], end - 1):  # longest piece first
+                    piece = begun(marked[start:end])
+                    if piece is None:
+                        continue
+                    still.append(start)
+                    if piece < 0:
+                        continue
+                    if not bpe:
+                        if totals[start] + scores[piece] > total:
+                            at, best, total = start, piece, totals[start] + scores[piece]
+                    elif best < 0:
+                        before = pieces[start]
+                        if before < 0 or apart((before, piece)) or self.apart(before, piece):
+                            at, best, total = start, piece, 0.0
+                if best < 0 or (not bpe and marked[end - 1] not in self.ids and totals[-1] + self.unknown > total):
+                    at, best, total = end - 1, -1, totals[-1] + self.unknown
+                starts.append(at)
+                pieces.append(best)
+                totals.append(total)
+                opened.append(still)
+            ids, end = [], len(marked)
+            while end:
+                if pieces[end] >= 0:
+                    ids.append(pieces[end])
                 else:
-                    ids.extend(self.bytes[b] for b in reversed(marked[start:at].encode("utf-8", "replace")))
-                at = start
-            found[word], last = tuple(reversed(ids)), marked
+                    ids += [self.bytes[b] for b in reversed(marked[starts[end]:end].encode("utf-8", "replace"))]
+                end = starts[end]
+            ids.reverse()
+            found[word], last = tuple(ids), marked
         return found
 
     def encode_run(self, length: int) -> list[int]:
@@ -215,7 +213,8 @@ def encoder(model_path: str) -> Callable[[Column], Column]:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(_loaded(content).encode(texts.tolist()), dtype=object)
-    return encode
+    # Spark would run a deterministic function once more for each function that uses its result
+    return encode.asNondeterministic()
 
 
 def decoder(model_path: str) -> Callable[[Column], Column]:
