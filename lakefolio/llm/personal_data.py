@@ -19,6 +19,7 @@ from bisect import bisect_right
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakefolio.llm import spans as sp
 
@@ -161,7 +162,7 @@ def mask(text: str | None, spans: list) -> str | None:
 identifier_spans = sp.detector(find_identifiers)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
 

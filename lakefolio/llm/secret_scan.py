@@ -18,6 +18,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakefolio.llm import spans as sp
 
@@ -35,7 +36,8 @@ RULE_VERSION = hashlib.sha256("\n".join(
     [ASSIGN.pattern, ACCESS.pattern, HEX.pattern, PRIVATE_KEY.pattern, f"{SHORTEST_VALUE} {SHORTEST_ACCESS}"]
 ).encode()).hexdigest()[:16]
 
-LEDGER_SCHEMA = f"digest binary, rule_version string, spans {sp.SPANS}"
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("digest", T.BinaryType()), T.StructField("rule_version", T.StringType()), T.StructField("spans", sp.SPANS)])
 
 
 def find_secrets(text: str) -> list[sp.Span]:

@@ -11,8 +11,11 @@ from collections.abc import Callable, Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SPANS = "array<struct<kind:string,start:int,end:int,added:boolean>>"
+SPANS = T.ArrayType(T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
+    T.StructField("end", T.IntegerType()), T.StructField("added", T.BooleanType())]))
 Span = tuple[str, int, int, bool]
 
 

@@ -36,7 +36,8 @@ NONE = -math.inf
 class Subwords:
     """A SentencePiece model as tables."""
 
-    PAIRS = 2_000_000
+    #: Results kept from one batch to the next: whether two pieces stay apart, and the ids of words.
+    PAIRS, WORDS = 1_000_000, 600_000
 
     def __init__(self, content: bytes):
         model = proto.ModelProto.FromString(content)
@@ -58,6 +59,7 @@ class Subwords:
         self.longest_run = max((len(p) for p in self.ids if not p.strip(SPACE)), default=1)
         self._edges: dict[int, tuple[list, list]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     # --- BPE: which pieces stay neighbours
 
@@ -172,21 +174,29 @@ class Subwords:
         return [self.ids[p] for p in parts]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of each text."""
-        split = [None if t is None else t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-        ids = self.encode_words({w for words in split if words for w in words} - {""})
-        return [None if words is None else np.fromiter(
-            self._with_runs(words, ids) if "" in words else chain.from_iterable(map(ids.__getitem__, words)), np.int32)
-            for words in split]
-
-    def _with_runs(self, words: list[str], ids: dict[str, tuple[int, ...]]) -> Iterable[int]:
+        """Ids of each text. Words of earlier calls are remembered, up to ``WORDS`` of them."""
+        def split(text: str) -> list[str]:
+            return text.replace(SPACE, " ").split(" ") if text else []
+
+        distinct = {w for t in texts if t for w in split(t)} - {""}
+        new = distinct.difference(self._known)
+        if len(self._known) + len(new) > self.WORDS:
+            self._known = {w: self._known[w] for w in distinct if w in self._known}
+        self._known.update(self.encode_words(new))
+        ids, found = self._known.__getitem__, []
+        for words in (None if t is None else split(t) for t in texts):
+            found.append(None if words is None else np.fromiter(
+                self._with_runs(words, ids) if "" in words else chain.from_iterable(map(ids, words)), np.int32))
+        return found
+
+    def _with_runs(self, words: list[str], ids: Callable[[str], tuple[int, ...]]) -> Iterable[int]:
         """Ids of words of which some are empty: there, spaces follow each other."""
         run, mark = 0, self.ids[SPACE]
         for word in words:
             if not word:
                 run += 1
                 continue
-            own = ids[word]
+            own = ids(word)
             if run:
                 alone = own[0] == mark  # the word's own mark is free to join the run
                 yield from self.encode_run(run + alone)
