@@ -108,9 +108,9 @@ def medallion_run(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def top_held_etfs_published(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The flagship question answered in SQL over the published gold view."""
+    """The flagship question answered from the published gold view."""
     gold_publish(spark, raw_root)
-    return medallion.top_held_etfs_sql(spark)
+    return medallion.top_held_etfs_published(spark)
 
 
 def document_tables_build(spark: SparkSession, raw_root: str) -> DataFrame:

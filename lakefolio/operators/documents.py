@@ -25,26 +25,35 @@ CHUNK_COLUMNS = ["chunk_id", "source_file", "source_path", "page_num", "chunk_se
                  "chunk_char_len", "chunked_at"]
 
 
+#: How far apart the pages of one extraction may be stamped.
+EXTRACTION_WINDOW = _dt.timedelta(hours=1)
+
+
 def _clock(now: _dt.datetime | None):
     return F.current_timestamp() if now is None else ts_literal(now)
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """One row per (source_path, page_num): the page of its latest extraction.
+def latest_pages(pages: DataFrame, extraction_window: _dt.timedelta = EXTRACTION_WINDOW) -> DataFrame:
+    """The pages of each file's latest extraction, one row per (source_path, page_num).
 
-    A re-extraction of a file replaces each of its pages; exact copies
-    collapse. The choice is a ``max`` over (extracted_at, ...) per page, an
-    aggregate that combines map-side.
+    Pages of one extraction are stamped one after another, so rows up to
+    ``extraction_window`` before a file's latest stamp belong to it. Pages that
+    only an earlier extraction had are gone. A page found twice keeps its newest
+    row; exact copies collapse.
     """
+    latest = pages.groupBy("source_path").agg(F.max("extracted_at").alias("_latest"))
+    window = F.make_dt_interval(secs=F.lit(extraction_window.total_seconds()))
+    pages = pages.join(latest, "source_path").where(F.col("extracted_at") >= F.col("_latest") - window)
     best = pages.groupBy("source_path", "page_num").agg(
         F.max(F.struct("extracted_at", "source_file", "text")).alias("_p"))
     return best.select(F.col("_p.source_file").alias("source_file"), "source_path", "page_num",
                        F.col("_p.text").alias("text"), F.col("_p.extracted_at").alias("extracted_at"))
 
 
-def page_doc_ids(pages: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+def page_doc_ids(pages: DataFrame, now: _dt.datetime | None = None,
+                 extraction_window: _dt.timedelta = EXTRACTION_WINDOW) -> DataFrame:
     """The page table: stripped text ('' for NULL), ``doc_id = md5(source_path)``, parse time."""
-    latest = latest_pages(pages)
+    latest = latest_pages(pages, extraction_window)
     return latest.select(
         "source_file", "source_path", "page_num",
         F.coalesce(unicode_strip("text"), F.lit("")).alias("text"),

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from lakefolio.operators import gold
 from lakefolio.operators.conform import add_audit_columns
-from lakefolio.plans.layers import LANDING_TABLES, as_silver, landing_tables, silver_table
+from lakefolio.plans.layers import LANDING_TABLES, as_silver, silver_table
 from lakefolio.schemas import JOB_RUN_LOG, TABLE_SPECS
 from lakefolio.session import run_clock
-from lakefolio.sources.landing import table_exists
 from lakefolio.sources.sinks import append_table, merge_insert_only, overwrite_table
 
 GOLD_VIEWS = ("vw_customer_portfolio_daily", "vw_customer_asset_allocation_daily",
@@ -118,15 +117,9 @@ def publish_gold(spark: SparkSession, layers: Layers, materialize: bool = False)
     return spark.createDataFrame(counts, "view_name string, row_cnt bigint")
 
 
-def top_held_etfs_sql(spark: SparkSession, k: int = 10) -> DataFrame:
-    """The flagship question over the published portfolio view, in SQL."""
-    return spark.sql(f"""
-        SELECT bas_dd, etf_code, etf_name, idx_ind_nm, COUNT(DISTINCT customer_id) AS holder_cnt
-        FROM vw_customer_portfolio_daily
-        WHERE qty > 0 AND etf_name IS NOT NULL
-        GROUP BY bas_dd, etf_code, etf_name, idx_ind_nm
-        ORDER BY holder_cnt DESC, bas_dd, etf_code
-        LIMIT {int(k)}""")
+def top_held_etfs_published(spark: SparkSession, k: int = 10) -> DataFrame:
+    """The most held ETFs, read from the published portfolio view."""
+    return gold.top_held_etfs(gold.etf_holder_counts(spark.table("vw_customer_portfolio_daily")), k)
 
 
 class RunLog:
@@ -159,26 +152,3 @@ class RunLog:
         if self.rows:
             append_table(self.spark.createDataFrame(self.rows, JOB_RUN_LOG), self.path)
             self.rows = []
-
-
-def run_medallion(spark: SparkSession, raw_root: str, layers: Layers,
-                  now: _dt.datetime | None = None, materialize_gold: bool = False) -> DataFrame:
-    """Bronze, then silver, then gold; a failing layer stops the run before the next.
-
-    Returns ``layer, table_name, row_cnt`` for every written table or view and
-    appends one run-log row per task and table to ``{root}/ops/job_run_log``.
-    """
-    log = RunLog(spark, layers.path("ops", "job_run_log"), "daily_medallion")
-    landing = landing_tables(spark, raw_root, now)
-    bronze = log.task("bronze", lambda: build_bronze(spark, landing, layers, now), "table_name")
-    silver = log.task("silver", lambda: build_silver(spark, layers), "table_name")
-    gold_counts = log.task("gold", lambda: publish_gold(spark, layers, materialize_gold), "view_name")
-    log.flush()
-    return (bronze.select(F.lit("bronze").alias("layer"), "table_name", "row_cnt")
-            .unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_cnt"))
-            .unionByName(gold_counts.select(F.lit("gold").alias("layer"),
-                                            F.col("view_name").alias("table_name"), "row_cnt")))
-
-
-def layer_exists(spark: SparkSession, layers: Layers, layer: str, table: str) -> bool:
-    return table_exists(spark, layers.path(layer, table))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefolio.sources.landing import table_exists
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -66,10 +66,14 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     taken as is, so it should already hold one row per key. Keys with a NULL
     part never match. Returns the rows that were inserted.
     """
-    if not table_exists(spark, target_path):
+    try:
+        target_keys = spark.read.format(fmt).load(target_path).select(*keys)
+    except AnalysisException as exc:
+        # no folder, or one that a first write left without data when it died
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         overwrite_table(source, target_path, fmt=fmt)
         return spark.read.format(fmt).load(target_path)
-    target_keys = spark.read.format(fmt).load(target_path).select(*keys)
     new_rows = source.join(target_keys, list(keys), "left_anti").select(*source.columns)
     append_table(new_rows, target_path, fmt=fmt)
     return new_rows

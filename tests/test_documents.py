@@ -94,7 +94,7 @@ def test_spark_paragraphs_match_python(spark, request, folder):
     for r in docs.split_paragraphs(pdf_text).collect():
         spark_paras.setdefault((r.source_path, r.page_num), []).append((r.para_seq, r.paragraph))
     for r in docs.normalize_text(pdf_text).collect():
-        want = chunking.split_paragraphs(r.text_norm)
+        want = [r.text_norm[a:b] for a, b in chunking.paragraph_bounds(r.text_norm)]
         got = [p for _, p in sorted(spark_paras.get((r.source_path, r.page_num), []))]
         assert got == want
 
@@ -126,3 +126,15 @@ def test_latest_extraction_wins(spark):
     schema = "source_path string, source_file string, page_num bigint, text string, extracted_at timestamp"
     got = docs.page_doc_ids(spark.createDataFrame(rows, schema), NOW).collect()
     assert [r.text for r in got] == ["new"]
+
+
+def test_a_new_extraction_replaces_all_pages_of_its_file(spark):
+    first, second = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [("/a", "a", n, f"old {n}", first + dt.timedelta(milliseconds=n)) for n in (1, 2, 3)]
+    rows += [("/a", "a", n, f"new {n}", second + dt.timedelta(milliseconds=n)) for n in (1, 2)]
+    rows += [("/b", "b", 1, "kept", first)]
+    pages = spark.createDataFrame(rows, "source_path string, source_file string, page_num long, text string, extracted_at timestamp")
+    found = sorted((r.source_path, r.page_num, r.text) for r in docs.page_doc_ids(pages, NOW).collect())
+    assert found == [("/a", 1, "new 1"), ("/a", 2, "new 2"), ("/b", 1, "kept")]
+    latest_only = docs.page_doc_ids(pages, NOW, extraction_window=dt.timedelta(0))
+    assert latest_only.count() == 2

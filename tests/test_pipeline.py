@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakefolio.functions.numbers import safe_double
 from lakefolio.jobs import pipeline
 from lakefolio.jobs import portfolio
 from lakefolio.plans import feed_loads, medallion
@@ -27,7 +29,7 @@ def test_medallion_rerun_doubles_bronze_keeps_silver(spark, sf0001):
     g = {r.view_name: r.row_cnt for r in medallion.publish_gold(spark, layers).collect()}
     want = portfolio.customer_portfolio_daily(spark, sf0001).count()
     assert g["vw_customer_portfolio_daily"] == want
-    top = medallion.top_held_etfs_sql(spark).collect()
+    top = medallion.top_held_etfs_published(spark).collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in portfolio.top_held_etfs(spark, sf0001).collect()]
 
 
@@ -65,3 +67,31 @@ def test_merge_insert_only_keeps_target(spark):
     merge_insert_only(spark, src, target, ["k"])
     merge_insert_only(spark, src, target, ["k"])
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("k1", 1), ("k2", 3)]
+
+
+def test_merge_after_a_first_write_that_died(spark):
+    target = f"{new_run_dir(spark, 'test_merge')}/t"
+    src = spark.createDataFrame([("k1", 1)], "k string, v int")
+    empty = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_temporary/0")
+    empty.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(empty)
+    merge_insert_only(spark, src, target, ["k"])
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("k1", 1)]
+
+
+def test_backfill_loads_a_late_response_once(spark, sf0001):
+    root = new_run_dir(spark, "test_backfill_late")
+    responses = feed_responses(spark, sf0001)
+    early = responses.where(F.col("bas_dd_api") != "20260102")
+    feed_loads.backfill(spark, early, root, "2026-01-01", "2026-01-03", NOW)
+    assert feed_loads.backfill(spark, early, root, "2026-01-01", "2026-01-03", NOW) == []
+    assert feed_loads.backfill(spark, responses, root, "2026-01-01", "2026-01-03", NOW) == ["2026-01-02"]
+    assert feed_loads.backfill(spark, responses, root, "2026-01-01", "2026-01-03", NOW) == []
+    assert {r.bas_dd for r in feed_loads.backfill_report(spark, root).collect()} == {"2026-01-01", "2026-01-02", "2026-01-03"}
+
+
+def test_numbers_before_a_line_terminator_are_malformed(spark):
+    texts = ["12.5", " 1e3 ", "12.5\u0085", "12.5\u2028", "7\u2029", "-", "1,234", "\t", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r[0] for r in rows.select(safe_double("v")).collect()] == [12.5, 1000.0] + [None] * 8
+    with pytest.raises(Exception, match="not a number"):
+        rows.where(F.col("v") == "12.5\u0085").select(safe_double("v", strict=True)).collect()
