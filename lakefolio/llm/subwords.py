@@ -37,7 +37,9 @@ class Subwords:
     """A SentencePiece model as tables."""
 
     #: Results kept from one batch to the next: whether two pieces stay apart, and the ids of words.
-    PAIRS, WORDS = 1_000_000, 600_000
+    PAIRS, WORDS = 400_000, 250_000
+    #: Characters of texts whose distinct words are held at once.
+    AT_ONCE = 3_000_000
 
     def __init__(self, content: bytes):
         model = proto.ModelProto.FromString(content)
@@ -174,7 +176,18 @@ class Subwords:
         return [self.ids[p] for p in parts]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of each text. Words of earlier calls are remembered, up to ``WORDS`` of them."""
+        """Ids of each text."""
+        found, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text or "")
+            if size >= self.AT_ONCE:
+                found += self._encode(part)
+                part, size = [], 0
+        return found + self._encode(part)
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of a few texts. Words of earlier calls are remembered, up to ``WORDS`` of them."""
         def split(text: str) -> list[str]:
             return text.replace(SPACE, " ").split(" ") if text else []
 
