@@ -1,11 +1,11 @@
 """URL rules looked up by hash: host-suffix and path-prefix expressions against a rule table.
 
-Each distinct URL is expanded into the expressions (a host suffix and a directory prefix)
+Each URL is expanded into the expressions (a host suffix and a directory prefix)
 that a rule could be listed under. They meet the rules in an equi-join on a short hash
 prefix; the full SHA-256 digest of the rule's host and path confirms a hit, and the longest
 rule decides. The expansion goes no deeper than the deepest rule, which two aggregates over
-the rule table tell. URLs are made distinct before they are expanded, so a URL that fills
-much of the table is looked up once.
+the rule table tell. Hits are reduced to one for each URL where they are found, so a URL
+that fills much of the table is not gathered in one place.
 
 A rule fits its host and every subdomain, for paths that start with the rule's path. Of
 rules equally long, the one with the longer host wins, then block over allow. A URL that is
@@ -76,7 +76,7 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, url: str = "url", default:
                  (F.col("rule_verdict") == "block").alias("blocks"), F.concat("rule_host", "rule_path").alias("rule"),
                  F.col("rule_verdict").alias("verdict")).alias("found"))
     looked_up = (
-        pages.select(F.col(url).alias("__url")).dropna().distinct()
+        pages.select(F.col(url).alias("__url")).dropna()
         .select("__url", url_path(F.col("__url")).alias("path"), F.explode(_expressions(
             url_host(F.col("__url")), url_path(F.col("__url")), depth[0] or 1, depth[1] or 0)).alias("e"))
         .withColumn("short", F.substring(_digest(F.col("e.suffix"), F.col("e.directory")), 1, PREFIX_DIGITS))
