@@ -37,9 +37,9 @@ class Subwords:
     """A SentencePiece model as tables."""
 
     #: Results kept from one batch to the next: whether two pieces stay apart, and the ids of words.
-    PAIRS, WORDS = 400_000, 250_000
+    PAIRS, WORDS = 400_000, 400_000
     #: Characters of texts whose distinct words are held at once.
-    AT_ONCE = 3_000_000
+    AT_ONCE = 10_000_000
 
     def __init__(self, content: bytes):
         model = proto.ModelProto.FromString(content)
@@ -230,12 +230,19 @@ def _loaded(content: bytes) -> Subwords:
 
 
 def encoder(model_path: str) -> Callable[[Column], Column]:
-    """A column function from texts to ``array<int>``; the model file is read here and sent along."""
+    """A column function from texts to ``struct<ids, round_trip>``; the model file is read here and sent along.
+
+    ``round_trip`` tells whether the ids decode to the text. It is checked where the ids are made, as a
+    second function would need Python workers of its own beside these.
+    """
     content = Path(model_path).read_bytes()
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_loaded(content).encode(texts.tolist()), dtype=object)
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        model = _loaded(content)
+        ids = model.encode(texts.tolist())
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "round_trip": [model.decode(i) == t for i, t in zip(ids, texts)]})
     # Spark would run a deterministic function once more for each function that uses its result
     return encode.asNondeterministic()
 
@@ -251,9 +258,13 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` (null for a null text)."""
-    return (docs.withColumn("token_ids", encoder(model_path)(F.col(text)))
-            .withColumn("n_tokens", F.when(F.col("token_ids").isNotNull(), F.size("token_ids"))))
+    """Add ``token_ids``, ``n_tokens`` (null for a null text) and ``round_trip``: the ids decode to the text."""
+    new = ["token_ids", "n_tokens", "round_trip"]
+    carried = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new or c == text]
+    found = docs.select(*carried, encoder(model_path)(F.col(text)).alias("__found"))
+    ids = F.col("__found.ids")
+    return found.select(*carried, ids.alias("token_ids"), F.when(ids.isNotNull(), F.size(ids)).alias("n_tokens"),
+                        F.col("__found.round_trip").alias("round_trip"))
 
 
 def decode_texts(encoded: DataFrame, model_path: str, ids: str = "token_ids") -> DataFrame:
