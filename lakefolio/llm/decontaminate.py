@@ -101,7 +101,7 @@ class WordNumbers(dict):
     A token that holds no word or several gets a number below ``MARKED``, listed in ``several``.
     """
 
-    MOST = 500_000
+    MOST = 100_000
 
     def __init__(self, words: dict[str, int]):
         super().__init__()

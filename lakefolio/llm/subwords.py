@@ -37,9 +37,9 @@ class Subwords:
     """A SentencePiece model as tables."""
 
     #: Results kept from one batch to the next: whether two pieces stay apart, and the ids of words.
-    PAIRS, WORDS = 400_000, 400_000
+    PAIRS, WORDS = 400_000, 200_000
     #: Characters of texts whose distinct words are held at once.
-    AT_ONCE = 10_000_000
+    AT_ONCE = 4_000_000
 
     def __init__(self, content: bytes):
         model = proto.ModelProto.FromString(content)
