@@ -111,5 +111,5 @@ def near_duplicates(spark: SparkSession, raw_root: str) -> DataFrame:
 def subword_ids(spark: SparkSession, raw_root: str, model_path: str | None = None) -> DataFrame:
     """Subword ids of every document, and whether they decode to its text."""
     model = model_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    encoded = subwords.encode_texts(documents(spark, raw_root).select("doc_id", "text"), model)
-    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+    return (subwords.encode_texts(documents(spark, raw_root), model, keep=["doc_id"])
+            .select("doc_id", "n_tokens", "token_ids", "round_trip"))

@@ -11,8 +11,8 @@ for both kinds.
 
 Models must keep text as it is (identity normalisation, dummy prefix, byte fallback); others are
 refused. A null text has null ids and decodes to null, an empty one has no ids. A text that holds
-``▁`` decodes to a space in its place, as with the library. Memory is bounded by a batch of rows.
-Columns of the input that have the name of a result column are replaced.
+``▁`` decodes to a space in its place, as with the library. Memory is bounded by ``AT_ONCE`` and the
+longest text. Columns of the input that have the name of a result column are replaced.
 """
 
 from __future__ import annotations
@@ -20,17 +20,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 SPACE = "▁"
 NONE = -math.inf
+RESULTS = ["token_ids", "n_tokens", "round_trip"]
 
 
 class Subwords:
@@ -38,8 +42,8 @@ class Subwords:
 
     #: Results kept from one batch to the next: whether two pieces stay apart, and the ids of words.
     PAIRS, WORDS = 400_000, 200_000
-    #: Characters of texts whose distinct words are held at once.
-    AT_ONCE = 4_000_000
+    #: Bytes of text after which results are handed on.
+    AT_ONCE = 2_000_000
 
     def __init__(self, content: bytes):
         model = proto.ModelProto.FromString(content)
@@ -176,18 +180,7 @@ class Subwords:
         return [self.ids[p] for p in parts]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of each text."""
-        found, part, size = [], [], 0
-        for text in texts:
-            part.append(text)
-            size += len(text or "")
-            if size >= self.AT_ONCE:
-                found += self._encode(part)
-                part, size = [], 0
-        return found + self._encode(part)
-
-    def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of a few texts. Words of earlier calls are remembered, up to ``WORDS`` of them."""
+        """Ids of each text. Words of earlier calls are remembered, up to ``WORDS`` of them."""
         def split(text: str) -> list[str]:
             return text.replace(SPACE, " ").split(" ") if text else []
 
@@ -229,24 +222,6 @@ def _loaded(content: bytes) -> Subwords:
     return Subwords(content)
 
 
-def encoder(model_path: str) -> Callable[[Column], Column]:
-    """A column function from texts to ``struct<ids, round_trip>``; the model file is read here and sent along.
-
-    ``round_trip`` tells whether the ids decode to the text. It is checked where the ids are made, as a
-    second function would need Python workers of its own beside these.
-    """
-    content = Path(model_path).read_bytes()
-
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        model = _loaded(content)
-        ids = model.encode(texts.tolist())
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "round_trip": [model.decode(i) == t for i, t in zip(ids, texts)]})
-    # Spark would run a deterministic function once more for each function that uses its result
-    return encode.asNondeterministic()
-
-
 def decoder(model_path: str) -> Callable[[Column], Column]:
     """A column function from ids to text."""
     content = Path(model_path).read_bytes()
@@ -257,14 +232,40 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
     return decode
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` (null for a null text) and ``round_trip``: the ids decode to the text."""
-    new = ["token_ids", "n_tokens", "round_trip"]
-    carried = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new or c == text]
-    found = docs.select(*carried, encoder(model_path)(F.col(text)).alias("__found"))
-    ids = F.col("__found.ids")
-    return found.select(*carried, ids.alias("token_ids"), F.when(ids.isNotNull(), F.size(ids)).alias("n_tokens"),
-                        F.col("__found.round_trip").alias("round_trip"))
+def _encoded(batches: Iterable[pa.RecordBatch], content: bytes, first: int, names: list[str]) -> Iterable[pa.RecordBatch]:
+    """Ids of the texts in the first column beside the columns from ``first`` on, after every ``AT_ONCE`` bytes of text."""
+    model = _loaded(content)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // model.AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in pairwise(cuts):
+            rows = batch.slice(start, end - start)
+            texts = rows.column(0).to_pylist()
+            ids = model.encode(texts)
+            counts = pa.array([None if i is None else len(i) for i in ids], pa.int32())
+            ends = np.cumsum([0, *(0 if i is None else len(i) for i in ids)], dtype=np.int32)
+            values = np.concatenate([np.empty(0, np.int32), *(i for i in ids if i is not None)])
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=counts.is_null())
+            same = pa.array([model.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*rows.columns[first:], lists, counts, same], names)
+
+
+def encode_texts(docs: DataFrame, model_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` (null for a null text) and ``round_trip``: the ids decode to the text.
+
+    ``keep`` names the columns to carry along, by default all. The model file is read here and sent along.
+    """
+    content = Path(model_path).read_bytes()
+    carried = [c for c in docs.columns if c.lower() not in RESULTS and (keep is None or c in keep)]
+    others = [c for c in carried if c != text]
+    first = int(text not in carried)
+    sent = docs.select(*[F.col(f"`{c}`") for c in (text, *others)])
+    schema = T.StructType([*sent.schema.fields[first:], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("n_tokens", T.IntegerType()), T.StructField("round_trip", T.BooleanType())])
+    names = schema.names
+    found = sent.mapInArrow(lambda batches: _encoded(batches, content, first, names), schema)
+    return found.select(*[F.col(f"`{c}`") for c in carried], *RESULTS)
 
 
 def decode_texts(encoded: DataFrame, model_path: str, ids: str = "token_ids") -> DataFrame:
