@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakefolio.llm.columns import bound_batches
 from lakefolio.session import new_run_dir
 
 WORD = re.compile(r"[^\W_]+")
@@ -191,6 +192,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
                item_text: str = "text", min_match: int = 5, min_coverage: float = 0.5,
                block_words: int = 2_000_000) -> DataFrame:
     """Add ``leaks``: the benchmark items each text holds, as ``array<struct<item, coverage>>``."""
+    bound_batches(docs.sparkSession)
     kind = T.ArrayType(T.StructType([T.StructField("item", benchmark.schema[item].dataType),
                                      T.StructField("coverage", T.DoubleType())]))
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where(F.length("text") > 0)

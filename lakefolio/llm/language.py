@@ -25,6 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefolio.llm.columns import bound_batches
+
 LEVEL = 6
 BLOCK_BYTES = 16_384
 WORD = re.compile(r"[^\W\d_]+")
@@ -95,6 +97,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` to every row."""
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf(RESULT)
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "accepted"])

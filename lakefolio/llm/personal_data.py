@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakefolio.llm import spans as sp
+from lakefolio.llm.columns import bound_batches
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -147,31 +148,31 @@ def find_identifiers(text: str) -> list[sp.Span]:
     return sp.ordered(found, KINDS)
 
 
-def mask(text: str | None, spans: list) -> str | None:
-    """The text with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
-    if text is None or not len(spans):
-        return text
+def mask(text: str | None) -> str | None:
+    """The text with each identifier, or run of overlapping ones, replaced by its kind in angle brackets."""
     parts, done = [], 0
-    for s in spans:
-        if s["start"] >= done:
-            parts += [text[done:s["start"]], f"<{s['kind'].upper()}>"]
-        done = max(done, s["end"])
-    return "".join([*parts, text[done:]])
+    for kind, start, end, _ in find_identifiers(text or ""):
+        if start >= done:
+            parts += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]]) if parts else text
 
 
 identifier_spans = sp.detector(find_identifiers)
 
 
 @F.pandas_udf(T.StringType())
-def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
+def masked(texts: pd.Series) -> pd.Series:
+    return pd.Series([mask(t) for t in texts], dtype=object)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pii_spans``: every identifier of each text, with its place in the text."""
+    bound_batches(docs.sparkSession)
     return docs.withColumn("pii_spans", identifier_spans(F.col(text)))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every identifier in the text column by its kind, such as ``<EMAIL>``; all rows stay."""
-    return docs.withColumn(text, masked(F.col(text), identifier_spans(F.col(text))))
+    bound_batches(docs.sparkSession)
+    return docs.withColumn(text, masked(F.col(text)))

@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as proto
 
+from lakefolio.llm.columns import bound_batches
+
 SPACE = "▁"
 NONE = -math.inf
 RESULTS = ["token_ids", "n_tokens", "round_trip"]
@@ -256,6 +258,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", keep: lis
 
     ``keep`` names the columns to carry along, by default all. The model file is read here and sent along.
     """
+    bound_batches(docs.sparkSession)
     content = Path(model_path).read_bytes()
     carried = [c for c in docs.columns if c.lower() not in RESULTS and (keep is None or c in keep)]
     others = [c for c in carried if c != text]
