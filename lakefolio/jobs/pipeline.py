@@ -89,17 +89,11 @@ def medallion_run(spark: SparkSession, raw_root: str) -> DataFrame:
     """Bronze, silver and gold in order with a run log: rows per written table or view."""
     layers = medallion.Layers(new_run_dir(spark, "medallion_run"))
     now = run_clock()
-    landing_root = layers.path("landing", "")
-    responses = feed_responses(spark, raw_root)
-    feed_loads.load_market_feed(spark, responses, landing_root, now=now)
-    feed_loads.load_monthly_master(spark, responses, landing_root, now=now)
+    landing = stage_landing(spark, raw_root, layers.path("landing", ""), now)
     log = medallion.RunLog(spark, layers.path("ops", "job_run_log"), "daily_medallion")
-    landing = {name: read_landing(spark, raw_root, name) for name in SNAPSHOT_TABLES}
-    landing["etf_trades"] = feed_loads.read_landing_trades(spark, landing_root)
-    landing["etf_master"] = feed_loads.read_landing_master(spark, landing_root)
-    b = log.task("bronze", lambda: medallion.build_bronze(spark, landing, layers, now), "table_name")
-    s = log.task("silver", lambda: medallion.build_silver(spark, layers), "table_name")
-    g = log.task("gold", lambda: medallion.publish_gold(spark, layers), "view_name")
+    b = medallion.build_bronze(spark, landing, layers, now, log=log)
+    s = medallion.build_silver(spark, layers, log)
+    g = medallion.publish_gold(spark, layers, log=log)
     log.flush()
     return (b.select(F.lit("bronze").alias("layer"), "table_name", "row_cnt")
             .unionByName(s.select(F.lit("silver").alias("layer"), "table_name", "row_cnt"))
@@ -114,12 +108,16 @@ def top_held_etfs_published(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def document_tables_build(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Write ``pdf_text`` and ``pdf_chunks`` (overwritten per run); rows per table."""
+    """Write ``pdf_text`` and ``pdf_chunks`` (overwritten per run); rows per table.
+
+    Pages and empty pages of each file are reported in ``pdf_page_report`` beside them.
+    """
     root = new_run_dir(spark, "document_tables_build")
     now = run_clock()
     text_path, chunk_path = f"{root}/pdf_text", f"{root}/pdf_chunks"
     overwrite_table(docs.page_doc_ids(read_landing(spark, raw_root, "prospectus_pages"), now), text_path)
     pdf_text = spark.read.parquet(text_path)
+    overwrite_table(docs.page_quality(pdf_text), f"{root}/pdf_page_report")
     overwrite_table(docs.chunk_ids(pdf_text, now), chunk_path)
     counts = [("pdf_text", pdf_text.count()), ("pdf_chunks", spark.read.parquet(chunk_path).count())]
     return spark.createDataFrame(counts, "table_name string, row_cnt bigint")

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from lakefolio.operators.conform import add_audit_columns
 from lakefolio.plans.layers import LANDING_TABLES, as_silver, silver_table
 from lakefolio.schemas import JOB_RUN_LOG, TABLE_SPECS
 from lakefolio.session import run_clock
-from lakefolio.sources.sinks import append_table, merge_insert_only, overwrite_table
+from lakefolio.sources.sinks import append_table, existing_table, merge_insert_only, overwrite_table
 
 GOLD_VIEWS = ("vw_customer_portfolio_daily", "vw_customer_asset_allocation_daily",
               "vw_etf_market_daily")
@@ -55,36 +56,46 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def build_bronze(spark: SparkSession, landing: dict[str, DataFrame], layers: Layers,
-                 now: _dt.datetime | None = None, source_value: str = "landing") -> DataFrame:
+                 now: _dt.datetime | None = None, source_value: str = "landing",
+                 log: RunLog | None = None) -> DataFrame:
     """Append every landing table to bronze with audit columns; one run time for all.
 
     Returns ``table_name, row_cnt`` with the rows appended by this run, counted
     during the write itself (``observe``), not by a second scan.
     """
     ensure_layer(spark, layers, "bronze")
-    now = run_clock(now)
+    now, log = run_clock(now), log or RunLog(spark)
     counts = []
     for name in LANDING_TABLES:
-        if name not in landing:
-            raise ValueError(f"unknown landing table '{name}'")
-        df, obs = _counted(add_audit_columns(landing[name], source_value, now), f"bronze_{name}")
-        append_table(df, layers.path("bronze", name))
-        counts.append((name, int(obs.get["rows"])))
+        with log.task("bronze", name) as rows:
+            if name not in landing:
+                raise ValueError(f"unknown landing table '{name}'")
+            df, obs = _counted(add_audit_columns(landing[name], source_value, now), f"bronze_{name}")
+            append_table(df, layers.path("bronze", name))
+            rows.read = rows.written = int(obs.get["rows"])
+        counts.append((name, rows.written))
     return spark.createDataFrame(counts, "table_name string, row_cnt bigint")
 
 
-def build_silver(spark: SparkSession, layers: Layers) -> DataFrame:
+def build_silver(spark: SparkSession, layers: Layers, log: RunLog | None = None) -> DataFrame:
     """Conform each bronze table, keep its newest row per key, merge insert-only into silver.
 
     Returns ``table_name, row_cnt``: the silver row count (distinct non-NULL keys).
+    The log gets the rows that this run inserted.
     """
     ensure_layer(spark, layers, "silver")
+    log = log or RunLog(spark)
     counts = []
     for name in LANDING_TABLES:
-        bronze = spark.read.parquet(layers.path("bronze", name))
-        merge_insert_only(spark, silver_table(bronze, name), layers.path("silver", name),
-                          list(TABLE_SPECS[name].keys))
-        counts.append((name, spark.read.parquet(layers.path("silver", name)).count()))
+        path = layers.path("silver", name)
+        with log.task("silver", name) as rows:
+            bronze = spark.read.parquet(layers.path("bronze", name))
+            before = existing_table(spark, path)
+            known = before.count() if before is not None else 0
+            merge_insert_only(spark, silver_table(bronze, name), path, list(TABLE_SPECS[name].keys))
+            total = spark.read.parquet(path).count()
+            rows.read, rows.written = bronze.count(), total - known
+        counts.append((name, total))
     return spark.createDataFrame(counts, "table_name string, row_cnt bigint")
 
 
@@ -101,19 +112,31 @@ def gold_results(silver: gold.Silver) -> dict[str, DataFrame]:
     }
 
 
-def publish_gold(spark: SparkSession, layers: Layers, materialize: bool = False) -> DataFrame:
+def refresh_gold_views(spark: SparkSession, layers: Layers) -> None:
+    """Define the gold views anew over the silver files of now, without computing them."""
+    for name, df in gold_results(read_silver(spark, layers)).items():
+        df.createOrReplaceTempView(name)
+
+
+def publish_gold(spark: SparkSession, layers: Layers, materialize: bool = False,
+                 log: RunLog | None = None) -> DataFrame:
     """Register the three gold results as named views (or write and register tables).
 
     Publishing again replaces the earlier definitions. Returns ``view_name, row_cnt``.
+    The log counts a view's rows as read, and as written only if it is materialized.
     """
     ensure_layer(spark, layers, "gold")
+    log = log or RunLog(spark)
     counts = []
     for name, df in gold_results(read_silver(spark, layers)).items():
-        if materialize:
-            overwrite_table(df, layers.path("gold", name))
-            df = spark.read.parquet(layers.path("gold", name))
-        df.createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
+        with log.task("gold", name) as rows:
+            if materialize:
+                overwrite_table(df, layers.path("gold", name))
+                df = spark.read.parquet(layers.path("gold", name))
+            df.createOrReplaceTempView(name)
+            rows.read = spark.table(name).count()
+            rows.written = rows.read if materialize else 0
+        counts.append((name, rows.read))
     return spark.createDataFrame(counts, "view_name string, row_cnt bigint")
 
 
@@ -122,33 +145,43 @@ def top_held_etfs_published(spark: SparkSession, k: int = 10) -> DataFrame:
     return gold.top_held_etfs(gold.etf_holder_counts(spark.table("vw_customer_portfolio_daily")), k)
 
 
+@dataclass
+class TaskRows:
+    """What a task reports: rows read and rows written, unknown until it sets them."""
+    read: int | None = None
+    written: int | None = None
+
+
 class RunLog:
-    """Task rows of one job run, appended to a run-log table in the job-run-log layout."""
+    """Task rows of one job run, appended to a run-log table in the job-run-log layout.
+
+    Without a ``path`` the rows are dropped, so a layer can be built without a log.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, job_name: str):
+    def __init__(self, spark: SparkSession, path: str | None = None, job_name: str = ""):
         self.spark, self.path, self.job_name = spark, path, job_name
         self.job_run_id = int(time.time() * 1000)
         self.rows: list[tuple] = []
 
-    def task(self, task_name: str, fn: Callable[[], DataFrame], table_col: str) -> DataFrame:
-        started = run_clock()
+    @contextmanager
+    def task(self, task_name: str, table: str) -> Iterator[TaskRows]:
+        """Log the work of a ``with`` block. A failure is logged, written and raised again."""
+        started, rows = run_clock(), TaskRows()
         try:
-            result = fn()
-            counts = result.collect()
+            yield rows
         except Exception as exc:
-            self._add(task_name, None, started, "FAILED", None, str(exc))
+            self._add(task_name, table, started, "FAILED", rows, str(exc))
             self.flush()
             raise
-        for r in counts:
-            self._add(task_name, r[table_col], started, "SUCCESS", r["row_cnt"], None)
-        return self.spark.createDataFrame(counts, result.schema)
+        self._add(task_name, table, started, "SUCCESS", rows, None)
 
-    def _add(self, task, table, started, status, rows, error):
+    def _add(self, task: str, table: str, started: _dt.datetime, status: str, rows: TaskRows,
+             error: str | None) -> None:
         run_id = uuid.uuid4().int >> 65
-        self.rows.append((run_id, self.job_run_id, self.job_name, task, table,
-                          started.date().isoformat(), started, run_clock(), status, rows, rows, error))
+        self.rows.append((run_id, self.job_run_id, self.job_name, task, table, started.date().isoformat(),
+                          started, run_clock(), status, rows.read, rows.written, error))
 
     def flush(self) -> None:
-        if self.rows:
+        if self.rows and self.path:
             append_table(self.spark.createDataFrame(self.rows, JOB_RUN_LOG), self.path)
-            self.rows = []
+        self.rows = []

@@ -58,6 +58,16 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
      .partitionBy(column).format(fmt).save(path))
 
 
+def existing_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None without one; a folder that a first write left without data counts as none."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
                       keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Insert the source rows whose key the target lacks; create the target if absent.
@@ -66,15 +76,11 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     taken as is, so it should already hold one row per key. Keys with a NULL
     part never match. Returns the rows that were inserted.
     """
-    try:
-        target_keys = spark.read.format(fmt).load(target_path).select(*keys)
-    except AnalysisException as exc:
-        # no folder, or one that a first write left without data when it died
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+    target = existing_table(spark, target_path, fmt)
+    if target is None:
         overwrite_table(source, target_path, fmt=fmt)
         return spark.read.format(fmt).load(target_path)
-    new_rows = source.join(target_keys, list(keys), "left_anti").select(*source.columns)
+    new_rows = source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
     append_table(new_rows, target_path, fmt=fmt)
     return new_rows
 

@@ -33,6 +33,22 @@ def test_medallion_rerun_doubles_bronze_keeps_silver(spark, sf0001):
     assert [tuple(r) for r in top] == [tuple(r) for r in portfolio.top_held_etfs(spark, sf0001).collect()]
 
 
+def test_run_log_has_true_rows_and_stops_at_a_failure(spark, sf0001):
+    layers = medallion.Layers(new_run_dir(spark, "test_run_log"))
+    landing = pipeline.stage_landing(spark, sf0001, layers.path("landing", ""), NOW)
+    log = medallion.RunLog(spark, layers.path("ops", "job_run_log"), "daily_medallion")
+    for _ in range(2):
+        medallion.build_bronze(spark, landing, layers, NOW, log=log)
+        silver = {r.table_name: r.row_cnt for r in medallion.build_silver(spark, layers, log).collect()}
+    with pytest.raises(ValueError, match="unknown landing table"):
+        medallion.build_bronze(spark, {}, layers, NOW, log=log)
+    rows = spark.read.parquet(layers.path("ops", "job_run_log")).orderBy("started_at").collect()
+    written = [{r.table_name: r.rows_written for r in part} for part in (rows[5:10], rows[15:20])]
+    assert written == [silver, dict.fromkeys(silver, 0)]
+    assert all(a.ended_at <= b.started_at for a, b in zip(rows, rows[1:]))
+    assert [r.status for r in rows] == ["SUCCESS"] * 20 + ["FAILED"] and "unknown" in rows[-1].error_message
+
+
 def test_reload_replaces_one_date(spark, sf0001):
     root = new_run_dir(spark, "test_reload")
     responses = feed_responses(spark, sf0001)
