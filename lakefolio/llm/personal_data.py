@@ -3,7 +3,9 @@
 Plain patterns find e-mail addresses, IPv4 addresses, payment cards (Luhn-checked) and
 international phone numbers. A second pass undoes disguises: look-alike characters become
 their ASCII form, spelled digits become digits, and ``(at)`` or ``dot`` become ``@`` and
-``.``. Each rewrite keeps a map from rewritten to source characters, so that identifiers
+``.``. A spelled digit counts if a digit, another spelled digit, a plus sign or a dot stands next to
+it; a bare "at" counts before a name, a spelled dot and an ending of two or more letters, unless the
+words read as a sentence ("at the dot and"). Whether the result is an identifier is left to the plain patterns. Each rewrite keeps a map from rewritten to source characters, so that identifiers
 found in the rewritten text are reported, and masked, where they stand in the source.
 
 A null text counts as empty and has no spans. Every text is scanned whole, in time linear in
@@ -43,17 +45,22 @@ LOOK_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DOT = r"(?:\sdot\s|\s?[\[({<]\s?dot\s?[\])}>]\s?)"
-#: After a bare "at", only these endings tell an address from a sentence.
+#: Endings that tell an address from a sentence whatever name stands before them.
 _TOP_DOMAIN = "(?:com|net|org|edu|gov|info|io|co|eu|de|fr|es|uk)"
+#: Before a spelled dot, and after it, these words belong to a sentence.
+_NO_NAME = "(?:the|an?|this|that|each|every|any|which)"
+_NO_ENDING = "(?:and|or|but|the|that|this|then|than|with|from|for|was|were|are|has|had|which|where|when|on|by|if)"
+_GAP = r"(?:\s|-)"
 DISGUISE = re.compile(
-    rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\w)\sat\s(?=(?:[a-z0-9-]+{_DOT})+{_TOP_DOMAIN}\b))"
+    rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\w)\sat\s(?=(?:[a-z0-9-]+{_DOT})+{_TOP_DOMAIN}\b"
+    rf"|(?!{_NO_NAME}{_DOT})[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)*?{_DOT}(?!{_NO_ENDING}\b)[a-z]{{2,}}\b))"
     rf"|(?P<dot>\s?[\[({{<]\s?dot\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w))"
-    rf"|(?P<digits>\b(?:plus[\s-])?{_WORD}(?:[\s-]{_WORD}){{2,}}\b)", re.IGNORECASE | re.ASCII)
-#: Lower-case strings of which every text that DISGUISE matches has one.
-HINTS = [" dot ", "at)", "at]", "at}", "at>", "at )", "at ]", "at }", "at >",
-         "dot)", "dot]", "dot}", "dot>", "dot )", "dot ]", "dot }", "dot >", "\tdot", "\ndot", "dot\n", "dot\t"]
-SPELLED = re.compile(rf"[\s-]{_WORD}[\s-]{_WORD}\b", re.ASCII)
-DIGIT_HINTS = [f"{a}{w}{b}" for w in DIGIT_WORDS for a in " -" for b in " -"]
+    rf"|(?P<digits>\b(?:plus{_GAP})?{_WORD}(?:{_GAP}{_WORD})*\b)", re.IGNORECASE | re.ASCII)
+#: What stands before or after spelled digits that belong to a number.
+BEFORE = re.compile(r"(?:[0-9+.]|[0-9][ ().-]{1,3}|\bdot\s|dot\s?[\])}>]\s?)\Z", re.IGNORECASE | re.ASCII)
+AFTER = re.compile(r"[ ().-]{0,3}[0-9]|\.[a-z0-9]|\sdot\s|\s?[\[({<]\s?dot\b", re.IGNORECASE | re.ASCII)
+#: Lower-case strings of which every text that DISGUISE changes has one.
+HINTS = ["dot", "at)", "at]", "at}", "at>", "at )", "at ]", "at }", "at >", "at\t", "at\n", *DIGIT_WORDS]
 
 
 def _luhn(digits: str) -> bool:
@@ -93,6 +100,10 @@ def _plain_form(match: re.Match) -> list[tuple[str, int, int]]:
     """The characters that a disguise stands for, each with its source span."""
     if match.lastgroup != "digits":
         return [("@" if match.lastgroup == "at" else ".", *match.span())]
+    text, start, end = match.string, match.start(), match.end()
+    alone = len(match[0].split()) == 1 and "-" not in match[0]
+    if alone and not BEFORE.search(text, max(start - 8, 0), start) and not AFTER.match(text, end):
+        return [(match[0], start, end)]
     return [(DIGIT_WORDS.get(w[0].lower(), "+"), match.start() + w.start(), match.start() + w.end())
             for w in re.finditer(r"[A-Za-z]+", match[0])]
 
@@ -101,7 +112,7 @@ def undisguise(text: str):
     """The text without disguises and a function from its spans to source spans; None if nothing changes."""
     has_look_alike = not text.isascii() and LOOK_ALIKE.search(text)
     low = text.lower()
-    has_words = any(h in low for h in HINTS) or (any(h in low for h in DIGIT_HINTS) and SPELLED.search(low))
+    has_words = any(h in low for h in HINTS)
     if not (has_look_alike or has_words):
         return None
     plain = text.translate(LOOK_ALIKE_TABLE) if has_look_alike else text
