@@ -8,8 +8,10 @@ the language. Whole texts are encoded, in blocks, so that every part of a long t
 
 The score is the share of the winner when every byte saved doubles a language's weight: 1 over
 the number of languages for a tie, near 1 for a clear case. A text is accepted unless it has no
-letter, or is long enough to show a difference and shows next to none. A null text, and one
-without letters, is ``und`` with score 0. Ties go to the language with more training rows.
+letter or shows next to no difference. In a short text a byte is a coarse measure: there, among
+languages next to equal, the one that knows most of its words wins, and only if that is a tie too
+is the text rejected. A null text, and one without letters, is ``und`` with score 0. Remaining
+ties go to the language with more training rows.
 With no training rows at all every text is ``und``. Columns of the input that have the name of
 a result column are replaced.
 """
@@ -43,9 +45,9 @@ class LanguageModel:
     """Raw-content dictionaries, most frequent language first."""
 
     dictionaries: tuple[tuple[str, bytes], ...]
-    #: A text is rejected if the second-best encoding is less than this share longer than the best ...
+    #: A text is rejected if the second-best encoding is less than this share longer than the best, or as long ...
     min_margin: float = 0.01
-    #: ... unless its best encoding is shorter than this many bytes.
+    #: ... unless its best encoding is shorter than this many bytes and its known words decide.
     decisive_bytes: int = 200
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
@@ -54,10 +56,22 @@ class LanguageModel:
             return UNKNOWN, 0.0, False
         blocks = [content[i:i + BLOCK_BYTES] for i in range(0, len(content), BLOCK_BYTES)]
         sizes = [(sum(len(c.compress(b)) for b in blocks), i) for i, c in enumerate(_compressors(self.dictionaries))]
-        best, second = sorted(sizes)[0], sorted(sizes)[min(1, len(sizes) - 1)]
+        best = min(sizes)
         score = 1 / sum(2.0 ** max(best[0] - size, -1000) for size, _ in sizes)
-        clear = len(sizes) == 1 or second[0] - best[0] >= self.min_margin * best[0] or best[0] < self.decisive_bytes
-        return self.dictionaries[best[1]][0], score, clear
+        close = [i for size, i in sizes if size == best[0] or size - best[0] < self.min_margin * best[0]]
+        if len(close) == 1:
+            return self.dictionaries[best[1]][0], score, True
+        if best[0] >= self.decisive_bytes:
+            return self.dictionaries[best[1]][0], score, False
+        words, known = content.split(b" "), _known_words(self.dictionaries)
+        counts = {i: sum(w in known[i] for w in words) for i in close}
+        most = [i for i in close if counts[i] == max(counts.values())]
+        return self.dictionaries[most[0] if len(most) == 1 else best[1]][0], score, len(most) == 1
+
+
+@lru_cache(maxsize=4)
+def _known_words(dictionaries: tuple[tuple[str, bytes], ...]) -> list[frozenset[bytes]]:
+    return [frozenset(content.split(b" ")) for _, content in dictionaries]
 
 
 @lru_cache(maxsize=4)
