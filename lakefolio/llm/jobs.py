@@ -12,6 +12,7 @@ from lakefolio.llm import (
     warc)
 from lakefolio.llm import spans as sp
 from lakefolio.llm.near_duplicates import near_duplicate_groups
+from lakefolio.llm.periodic_runs import collapse_runs
 from lakefolio.session import new_run_dir
 
 #: Host, path and verdict of the rules that the page table is judged by.
@@ -113,3 +114,21 @@ def subword_ids(spark: SparkSession, raw_root: str, model_path: str | None = Non
     model = model_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     return (subwords.encode_texts(documents(spark, raw_root), model, keep=["doc_id"])
             .select("doc_id", "n_tokens", "token_ids", "round_trip"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its words, its runs, the run with most periods, and digests of all runs and the collapsed text."""
+    found = collapse_runs(docs, keep=["doc_id"])
+    # most periods first, ties to the earlier start, then to the shorter period
+    best = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-(r["length"] / r["period"])).alias("periods"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    listing = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listing, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def periodic_runs(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The periodic runs of every document."""
+    return run_report(documents(spark, raw_root))
