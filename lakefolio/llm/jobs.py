@@ -12,7 +12,9 @@ from lakefolio.llm import (
     warc)
 from lakefolio.llm import spans as sp
 from lakefolio.llm.near_duplicates import near_duplicate_groups
+from lakefolio.llm.packing import cut_documents, pack
 from lakefolio.llm.periodic_runs import collapse_runs
+from lakefolio.llm.whitening import whiten
 from lakefolio.session import new_run_dir
 
 #: Host, path and verdict of the rules that the page table is judged by.
@@ -132,3 +134,16 @@ def run_report(docs: DataFrame) -> DataFrame:
 def periodic_runs(spark: SparkSession, raw_root: str) -> DataFrame:
     """The periodic runs of every document."""
     return run_report(documents(spark, raw_root))
+
+
+def packed_documents(spark: SparkSession, raw_root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document in pieces of at most 2,048 token ids, with the sequence that each is packed into and its place."""
+    tokenizer = tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return pack(cut_documents(documents(spark, raw_root), tokenizer)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every usable embedding on the first four whitened components."""
+    found = whiten(spark.read.parquet(f"{raw_root}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
