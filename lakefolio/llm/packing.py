@@ -37,22 +37,24 @@ from lakefolio.session import new_run_dir
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED = 400_000
-#: Words of plain letters, and marks after them; the tokenizer parts these two.
-PLAIN = re.compile(r"([A-Za-z]+)([.,:;!?]*)")
+#: Words of Latin letters, and marks after them; the tokenizer parts these two.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?*]*)")
 
 
 class WordIds(dict):
     """The ids of a word as bytes, 4 for each.
 
     For tokenizers that lose white space and keep letters together: the words of a text can then be
-    encoded one by one, and those of plain letters by the model alone, which is five times as fast.
+    encoded one by one, and those of Latin letters by the model alone, which is faster by far.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.model, self.lower = self.tokenizer.model, self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        self.model, normal, parted = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # what the model gets for each letter
+        self.letters = {i: parted.pre_tokenize_str(normal.normalize_str(chr(i)))[0][0] for i in range(256) if PLAIN.fullmatch(chr(i))}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -61,7 +63,7 @@ class WordIds(dict):
         if plain and plain[2]:
             ids = self[plain[1]] + self[plain[2]]
         elif plain:
-            ids = array("I", [t.id for t in self.model.tokenize(word.lower() if self.lower else word)]).tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
