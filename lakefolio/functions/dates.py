@@ -36,3 +36,9 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return (F.unix_micros(e) - F.unix_micros(s)) / F.lit(1_000_000.0)
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC date of a timestamp, independent of the session time zone."""
+    ts = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from lakefolio.functions.dates import ts_literal
 from lakefolio.operators import documents as docs
-from lakefolio.session import run_clock
+from lakefolio.operators.document_links import document_links
+from lakefolio.plans.chunk_log import extend_chunk_log
+from lakefolio.plans.layers import silver_tables
+from lakefolio.session import new_run_dir, run_clock
 from lakefolio.sources.landing import read_landing
+from lakefolio.sources.sinks import overwrite_table
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 2, 1, tzinfo=_dt.timezone.utc)
 
@@ -27,9 +31,15 @@ def pdf_text(spark: SparkSession, raw_root: str, before: _dt.datetime | None = N
     return docs.page_doc_ids(p, run_clock())
 
 
+def written_pages(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
+    """Write ``pdf_text`` below ``root``, overwriting it, and read it back."""
+    overwrite_table(pdf_text(spark, raw_root), f"{root}/pdf_text")
+    return spark.read.parquet(f"{root}/pdf_text")
+
+
 def page_doc_ids(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The page table: latest extraction per page, stripped text, document id."""
-    return pdf_text(spark, raw_root)
+    """The page table, as written: latest extraction per page, stripped text, document id."""
+    return written_pages(spark, raw_root, new_run_dir(spark, "page_doc_ids"))
 
 
 def normalize_text(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -53,8 +63,23 @@ def chunk_pages(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def chunk_ids(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The chunk table with content-based ids."""
-    return docs.chunk_ids(pdf_text(spark, raw_root), run_clock())
+    """The chunk table with content-based ids, as written, with its change log ``pdf_chunk_changes`` beside it."""
+    root = new_run_dir(spark, "chunk_ids")
+    overwrite_table(docs.chunk_ids(written_pages(spark, raw_root, root), run_clock()), f"{root}/pdf_chunks")
+    extend_chunk_log(spark, pages(spark, raw_root), f"{root}/pdf_chunk_changes")
+    return spark.read.parquet(f"{root}/pdf_chunks")
+
+
+def chunk_change_log(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Chunks added and removed by each day's extractions, in an append-only log."""
+    return extend_chunk_log(spark, pages(spark, raw_root), f"{new_run_dir(spark, 'chunk_change_log')}/pdf_chunk_changes")
+
+
+def etf_document_links(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The documents and pages that name each ETF's code."""
+    master = silver_tables(spark, raw_root).etf_master
+    funds = master.groupBy("isu_cd").agg(F.max_by("isu_nm", "bas_dd").alias("isu_nm"))
+    return document_links(pdf_text(spark, raw_root), funds)
 
 
 def page_quality(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -64,7 +89,7 @@ def page_quality(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def chunk_length_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     """Summary statistics of chunk lengths."""
-    return docs.chunk_length_profile(chunk_ids(spark, raw_root))
+    return docs.chunk_length_profile(docs.chunk_ids(pdf_text(spark, raw_root), run_clock()))
 
 
 def first_page_preview(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -85,15 +85,13 @@ def gold_publish(spark: SparkSession, raw_root: str) -> DataFrame:
     return medallion.publish_gold(spark, layers)
 
 
-def medallion_run(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Bronze, silver and gold in order with a run log: rows per written table or view."""
-    layers = medallion.Layers(new_run_dir(spark, "medallion_run"))
+def _run_layers(spark: SparkSession, raw_root: str, layers: medallion.Layers, materialize: bool = False) -> DataFrame:
     now = run_clock()
     landing = stage_landing(spark, raw_root, layers.path("landing", ""), now)
     log = medallion.RunLog(spark, layers.path("ops", "job_run_log"), "daily_medallion")
     b = medallion.build_bronze(spark, landing, layers, now, log=log)
     s = medallion.build_silver(spark, layers, log)
-    g = medallion.publish_gold(spark, layers, log=log)
+    g = medallion.publish_gold(spark, layers, materialize, log=log)
     log.flush()
     return (b.select(F.lit("bronze").alias("layer"), "table_name", "row_cnt")
             .unionByName(s.select(F.lit("silver").alias("layer"), "table_name", "row_cnt"))
@@ -101,6 +99,18 @@ def medallion_run(spark: SparkSession, raw_root: str) -> DataFrame:
                                   "row_cnt")))
 
 
+def medallion_run(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Bronze, silver and gold in order with a run log: rows per written table or view."""
+    return _run_layers(spark, raw_root, medallion.Layers(new_run_dir(spark, "medallion_run")))
+
+
+def lakehouse_catalog(spark: SparkSession, raw_root: str, usernumber: str = "1") -> DataFrame:
+    """What a later session finds by name after a run of all layers for one user."""
+    layers = medallion.Layers(new_run_dir(spark, "lakehouse_catalog"), f"sch_user{usernumber}")
+    _run_layers(spark, raw_root, layers, materialize=True)
+    return medallion.describe_tables(spark, [layers.schema_name(layer) for layer in ("bronze", "silver", "gold")])
+
+
 def top_held_etfs_published(spark: SparkSession, raw_root: str) -> DataFrame:
     """The flagship question answered from the published gold view."""
     gold_publish(spark, raw_root)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakefolio.operators import analytics, gold
+from lakefolio.operators import analytics, gold, prices
+from lakefolio.operators.corrections import VALUE_COLUMNS, ignored_corrections
+from lakefolio.operators.recommend import recommend
 from lakefolio.plans.layers import silver_tables
+from lakefolio.sources.landing import read_landing
 
 
 def customer_portfolio_daily(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -87,3 +91,43 @@ def approx_etf_holder_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 def approx_asset_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Approximate total-asset quartiles and 90th percentile per date and grade."""
     return analytics.approx_asset_quantiles(_allocation_once(spark, raw_root))
+
+
+def etf_trades_asof_prices(spark: SparkSession, raw_root: str, start: str = "2026-01-01", end: str = "2026-02-28") -> DataFrame:
+    """The latest known close of each ETF for every calendar date."""
+    return prices.asof_prices(silver_tables(spark, raw_root).trades, start, end)
+
+
+def etf_risk_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Return, volatility and largest loss per ETF."""
+    return prices.risk_profile(silver_tables(spark, raw_root).trades)
+
+
+def _holdings_and_prices(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame]:
+    """Silver holdings, and as-of prices for all their dates."""
+    silver = silver_tables(spark, raw_root)
+    raw = read_landing(spark, raw_root, "customer_etf_portfolio")
+    first, last = raw.agg(F.min("bas_dd"), F.max("bas_dd")).first()
+    return silver.holdings, prices.asof_prices(silver.trades, first or "1970-01-01", last or "1970-01-01")
+
+
+def portfolio_value_change(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each customer's change in ETF value between snapshots, split into market movement and trading."""
+    return prices.portfolio_value_change(*_holdings_and_prices(spark, raw_root))
+
+
+def etf_net_flows(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What customers bought and sold of each ETF per date."""
+    return prices.net_flows(*_holdings_and_prices(spark, raw_root))
+
+
+def etf_recommendations(spark: SparkSession, raw_root: str, run_date: str = "2026-02-28", k: int = 5) -> DataFrame:
+    """Funds that others hold together with a customer's own."""
+    silver = silver_tables(spark, raw_root)
+    return recommend(silver.holdings, silver.etf_master, run_date, k)
+
+
+def silver_change_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Late corrections that daily insert-only merges ignored, for all three snapshot tables."""
+    found = [ignored_corrections(read_landing(spark, raw_root, name), name) for name in VALUE_COLUMNS]
+    return found[0].unionByName(found[1]).unionByName(found[2])

@@ -235,3 +235,70 @@ SELECT s.bas_dd, CAST(floor((CAST(substr(s.bas_dd, 1, 4) AS INTEGER) - m.birth_y
        avg(s.position_cnt) AS avg_position_cnt
 FROM summary s LEFT JOIN s_customers m ON m.customer_id = s.customer_id AND m.bas_dd = s.bas_dd
 GROUP BY 1, 2, 3"""
+
+_PRICES = """
+, days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2026-01-01', DATE '2026-02-28', INTERVAL 1 DAY) t(d)
+), closes AS (SELECT isu_cd, CAST(bas_dd AS DATE) AS day, tdd_clsprc FROM s_trades WHERE tdd_clsprc IS NOT NULL
+), prices AS (
+  SELECT CAST(c.day AS VARCHAR) AS bas_dd, c.isu_cd, p.tdd_clsprc, CAST(p.day AS VARCHAR) AS price_dd
+  FROM (SELECT * FROM (SELECT DISTINCT isu_cd FROM closes), days) c ASOF JOIN closes p ON c.isu_cd = p.isu_cd AND c.day >= p.day
+)"""
+
+ETF_TRADES_ASOF_PRICES_SQL = SILVER_SQL + _PRICES + "\nSELECT * FROM prices"
+
+ETF_RISK_PROFILE_SQL = SILVER_SQL + """
+, steps AS (
+  SELECT *, tdd_clsprc / lag(tdd_clsprc) OVER w - 1 AS step, 1 - tdd_clsprc / max(tdd_clsprc) OVER w AS loss
+  FROM s_trades WHERE tdd_clsprc > 0 WINDOW w AS (PARTITION BY isu_cd ORDER BY bas_dd)
+)
+SELECT isu_cd, last(isu_nm ORDER BY bas_dd), last(idx_ind_nm ORDER BY bas_dd), count(*), min(bas_dd), max(bas_dd),
+  last(tdd_clsprc ORDER BY bas_dd) / first(tdd_clsprc ORDER BY bas_dd) - 1, stddev_samp(step), max(loss)
+FROM steps GROUP BY isu_cd"""
+
+_SNAPSHOTS = _PRICES + """
+, snaps AS (
+  SELECT customer_id, bas_dd, lag(bas_dd) OVER (PARTITION BY customer_id ORDER BY bas_dd) AS prev_dd
+  FROM (SELECT DISTINCT customer_id, bas_dd FROM s_holdings)
+), pairs AS (
+  SELECT s.customer_id, s.bas_dd, s.prev_dd, c.etf_code, a.qty AS old_qty, b.qty AS new_qty,
+    a.etf_code IS NOT NULL AS had, b.etf_code IS NOT NULL AS has, p.tdd_clsprc AS old_price, q.tdd_clsprc AS new_price
+  FROM snaps s
+  JOIN (SELECT DISTINCT customer_id, etf_code FROM s_holdings) c USING (customer_id)
+  LEFT JOIN s_holdings a ON a.customer_id = s.customer_id AND a.bas_dd = s.prev_dd AND a.etf_code = c.etf_code
+  LEFT JOIN s_holdings b ON b.customer_id = s.customer_id AND b.bas_dd = s.bas_dd AND b.etf_code = c.etf_code
+  LEFT JOIN prices p ON p.isu_cd = c.etf_code AND p.bas_dd = s.prev_dd
+  LEFT JOIN prices q ON q.isu_cd = c.etf_code AND q.bas_dd = s.bas_dd
+  WHERE s.prev_dd IS NOT NULL
+)"""
+
+PORTFOLIO_VALUE_CHANGE_SQL = SILVER_SQL + _SNAPSHOTS + """
+SELECT customer_id, bas_dd, prev_dd, v0, v1, m, v1 - v0 - m FROM (
+  SELECT customer_id, bas_dd, prev_dd, coalesce(sum(old_qty * old_price), 0) AS v0, coalesce(sum(new_qty * new_price), 0) AS v1,
+    coalesce(sum(old_qty * (new_price - old_price)), 0) AS m
+  FROM pairs GROUP BY ALL)"""
+
+ETF_NET_FLOWS_SQL = SILVER_SQL + _SNAPSHOTS + """
+, changes AS (
+  SELECT *, coalesce(new_qty, 0) - coalesce(old_qty, 0) AS d FROM pairs
+  WHERE NOT (had AND old_qty IS NULL) AND NOT (has AND new_qty IS NULL)
+)
+SELECT bas_dd, etf_code, count(*) FILTER (d > 0), count(*) FILTER (d < 0), coalesce(sum(d) FILTER (d > 0), 0.0),
+  coalesce(-sum(d) FILTER (d < 0), 0.0), sum(d) * max(new_price)
+FROM changes WHERE d <> 0 GROUP BY ALL"""
+
+ETF_RECOMMENDATIONS_SQL = SILVER_SQL + """
+, held AS (SELECT customer_id, etf_code FROM s_holdings WHERE bas_dd = '2026-02-28' AND qty > 0
+), holders AS (SELECT etf_code, count(*) AS n FROM held GROUP BY ALL
+), alike AS (
+  SELECT a.etf_code AS one, b.etf_code AS other, count(*) / sqrt(max(x.n) * max(y.n)) AS s
+  FROM held a JOIN held b USING (customer_id) JOIN holders x ON x.etf_code = a.etf_code JOIN holders y ON y.etf_code = b.etf_code
+  WHERE a.etf_code <> b.etf_code GROUP BY ALL
+), listed AS (
+  SELECT isu_cd, isu_nm FROM s_etf_master WHERE bas_dd = (SELECT max(bas_dd) FROM s_etf_master WHERE bas_dd <= '2026-02-28')
+), scores AS (
+  SELECT h.customer_id, s.other, l.isu_nm, round(sum(s.s), 9) AS score
+  FROM held h JOIN alike s ON s.one = h.etf_code JOIN listed l ON l.isu_cd = s.other
+  WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.customer_id = h.customer_id AND o.etf_code = s.other) GROUP BY ALL
+)
+SELECT customer_id, r, other, isu_nm, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, other) AS r FROM scores WHERE score > 0) WHERE r <= 5"""

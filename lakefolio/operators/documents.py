@@ -10,6 +10,7 @@ rows without a shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -95,15 +96,16 @@ def split_long_text(pdf_text: DataFrame) -> DataFrame:
                     "piece", F.length("piece").cast("int").alias("piece_len")))
 
 
-def chunk_pages(pdf_text: DataFrame, keep_file: bool = False) -> DataFrame:
+def chunk_pages(pdf_text: DataFrame, keep_file: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Chunks of each page: paragraphs packed near 800 characters, long ones windowed,
-    short chunks merged into their predecessor. Empty pages give no chunks."""
-    norm = pdf_text.select("source_file", "source_path", "page_num",
+    short chunks merged into their predecessor. Empty pages give no chunks. ``keep`` names
+    further columns to carry along."""
+    norm = pdf_text.select(*keep, "source_file", "source_path", "page_num",
                            normalize_whitespace("text").alias("text_norm"))
     rows = norm.where(F.length("text_norm") > 0).select(
-        "source_file", "source_path", "page_num",
+        *keep, "source_file", "source_path", "page_num",
         F.posexplode(_chunks("text_norm")).alias("pos", "chunk_text"))
-    out = rows.select("source_file", "source_path", "page_num",
+    out = rows.select(*keep, "source_file", "source_path", "page_num",
                       (F.col("pos") + 1).cast("bigint").alias("chunk_seq"), "chunk_text",
                       F.length("chunk_text").cast("bigint").alias("chunk_char_len"))
     return out if keep_file else out.drop("source_file")

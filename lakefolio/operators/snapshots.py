@@ -7,7 +7,7 @@ hashes, so every step is deterministic and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefolio.functions.bands import (DEFAULT_GRADE, DEFAULT_RISK_LEVEL, GRADE_LIMITS,
@@ -42,13 +42,6 @@ def customer_profile_defaults(customers: DataFrame) -> DataFrame:
         *[_limit(grade, i, kind).alias(name) for i, (name, kind) in enumerate(LIMIT_COLUMNS)])
 
 
-def held_codes(holdings: DataFrame) -> DataFrame:
-    """Per (customer, date): count and set of distinct codes held (any quantity)."""
-    return holdings.groupBy("customer_id", "bas_dd").agg(
-        F.count_distinct("etf_code").alias("hold_cnt"),
-        F.collect_set("etf_code").alias("held"))
-
-
 def holding_shortfall(profiles: DataFrame, holdings: DataFrame) -> DataFrame:
     """How many ETFs each customer-date needs: to the grade minimum, and when buying."""
     counts = holdings.groupBy("customer_id", "bas_dd").agg(
@@ -140,9 +133,29 @@ def sample_per_group(candidates: DataFrame, seed: int = 42) -> DataFrame:
             .select("customer_id", F.col("_p.code").alias("etf_code")))
 
 
-def top_up_holdings(holdings: DataFrame, picks: DataFrame, run_date: str, qty: int | None = None) -> DataFrame:
-    """Existing positions of ``run_date`` plus the newly picked codes, as a bag union."""
-    current = holdings.where(F.col("bas_dd") == run_date).select("customer_id", "bas_dd", "etf_code", "qty")
-    new = picks.select("customer_id", F.lit(run_date).alias("bas_dd"), "etf_code",
-                       F.lit(qty).cast("double").alias("qty"))
-    return current.unionByName(new)
+def top_up_holdings(carried: DataFrame, profiles: DataFrame, universe: DataFrame, run_date: str, seed: int = 42) -> DataFrame:
+    """The ``carried`` positions of ``run_date`` plus newly picked codes, marked ``is_new``.
+
+    A customer with fewer positions than the grade's minimum gets as many as are missing, and one below the
+    maximum gets one, as far as ``universe`` (distinct ``isu_cd``) has codes left. The universe stands in a
+    seeded order. Each customer walks it from a place of their own and takes the first codes they do not
+    carry; as many steps as they carry and need positions are always enough, so no customer meets the whole
+    universe. Quantities are drawn from the grade's range. All draws are hashes of seed, customer and code.
+    """
+    size = universe.count()
+    # one row for each fund, so a single task can number them
+    places = universe.select("isu_cd", (F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed), "isu_cd"), "isu_cd")) - 1).alias("place"))
+    limits = latest_profile(profiles, run_date).select("customer_id", "min_etf", "max_etf", "min_qty", "max_qty")
+    counts = carried.groupBy("customer_id").agg(F.count("*").alias("hold_cnt"))
+    wanted = F.greatest(F.col("min_etf") - F.col("hold_cnt"), F.when(F.col("hold_cnt") < F.col("max_etf"), 1).otherwise(0))
+    buyers = counts.join(limits, "customer_id").withColumn("wanted", wanted).where("wanted > 0")
+    steps = F.sequence(F.lit(0), F.least(F.col("wanted") + F.col("hold_cnt"), F.lit(size)).cast("int") - 1)
+    walk = buyers.select("*", F.explode(steps).alias("step")) if size else buyers.withColumn("step", F.lit(0)).limit(0)
+    met = (walk.withColumn("place", F.pmod(F.xxhash64(F.lit(seed), "customer_id") + F.col("step"), F.lit(max(size, 1))).cast("int"))
+           .join(places, "place").withColumnRenamed("isu_cd", "etf_code")
+           .join(carried.select("customer_id", "etf_code"), ["customer_id", "etf_code"], "left_anti"))
+    taken = met.withColumn("turn", F.row_number().over(Window.partitionBy("customer_id").orderBy("step"))).where("turn <= wanted")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "etf_code", "customer_id"), F.col("max_qty") - F.col("min_qty") + 1)
+    new = taken.select("customer_id", F.lit(run_date).alias("bas_dd"), "etf_code", (F.col("min_qty") + draw).cast("bigint").alias("qty"),
+                       F.lit(True).alias("is_new"))
+    return carried.select("customer_id", "bas_dd", "etf_code", "qty", F.lit(False).alias("is_new")).unionByName(new)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -50,6 +50,33 @@ def ensure_layer(spark: SparkSession, layers: Layers, layer: str) -> str:
     return name
 
 
+def register_tables(spark: SparkSession, layers: Layers, layer: str, tables: Sequence[str]) -> None:
+    """Make written tables of a layer known by name to every session, in place of earlier ones of these names.
+
+    The catalog refers to the files where they are; dropping such a table leaves them alone.
+    """
+    schema = ensure_layer(spark, layers, layer)
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+        spark.catalog.createTable(f"`{schema}`.`{table}`", path=layers.path(layer, table), source="parquet")
+
+
+def describe_tables(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
+    """Every column of every table of ``schemas`` with its type, the table's rows and how many of them are NULL.
+
+    Looked up by name in a new session, which sees no temporary views. Each table is scanned once, and one
+    row of counts for it reaches the driver.
+    """
+    session, rows = spark.newSession(), []
+    for schema in schemas:
+        for table in sorted(t.name for t in session.catalog.listTables(schema) if not t.isTemporary):
+            df = session.table(f"`{schema}`.`{table}`")
+            counts = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns]).first()
+            rows += [(schema, table, name, kind, counts[0], nulls) for (name, kind), nulls in zip(df.dtypes, counts[1:])]
+    return spark.createDataFrame(rows, "schema_name string, table_name string, column_name string, data_type string, "
+                                       "row_cnt bigint, null_cnt bigint")
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -74,6 +101,7 @@ def build_bronze(spark: SparkSession, landing: dict[str, DataFrame], layers: Lay
             append_table(df, layers.path("bronze", name))
             rows.read = rows.written = int(obs.get["rows"])
         counts.append((name, rows.written))
+    register_tables(spark, layers, "bronze", LANDING_TABLES)
     return spark.createDataFrame(counts, "table_name string, row_cnt bigint")
 
 
@@ -96,6 +124,7 @@ def build_silver(spark: SparkSession, layers: Layers, log: RunLog | None = None)
             total = spark.read.parquet(path).count()
             rows.read, rows.written = bronze.count(), total - known
         counts.append((name, total))
+    register_tables(spark, layers, "silver", LANDING_TABLES)
     return spark.createDataFrame(counts, "table_name string, row_cnt bigint")
 
 
@@ -120,7 +149,7 @@ def refresh_gold_views(spark: SparkSession, layers: Layers) -> None:
 
 def publish_gold(spark: SparkSession, layers: Layers, materialize: bool = False,
                  log: RunLog | None = None) -> DataFrame:
-    """Register the three gold results as named views (or write and register tables).
+    """Register the three gold results as named views, for this session, or write them as tables for all.
 
     Publishing again replaces the earlier definitions. Returns ``view_name, row_cnt``.
     The log counts a view's rows as read, and as written only if it is materialized.
@@ -137,6 +166,8 @@ def publish_gold(spark: SparkSession, layers: Layers, materialize: bool = False,
             rows.read = spark.table(name).count()
             rows.written = rows.read if materialize else 0
         counts.append((name, rows.read))
+    if materialize:
+        register_tables(spark, layers, "gold", GOLD_VIEWS)
     return spark.createDataFrame(counts, "view_name string, row_cnt bigint")
 
 

@@ -83,11 +83,3 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     new_rows = source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
     append_table(new_rows, target_path, fmt=fmt)
     return new_rows
-
-
-def insert_only(source: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The merged table as a DataFrame: every target row plus source rows of unseen keys."""
-    if target is None:
-        return source
-    new_rows = source.join(target.select(*keys), list(keys), "left_anti")
-    return target.select(*source.columns).unionByName(new_rows.select(*source.columns))

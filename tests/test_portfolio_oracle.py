@@ -19,6 +19,11 @@ CASES = [
     ("etf_holding_weights", sql.ETF_HOLDING_WEIGHTS_SQL),
     ("popular_etfs_for_segment", sql.POPULAR_ETFS_FOR_SEGMENT_SQL),
     ("investment_by_age_and_assets", sql.INVESTMENT_BY_AGE_AND_ASSETS_SQL),
+    ("etf_trades_asof_prices", sql.ETF_TRADES_ASOF_PRICES_SQL),
+    ("etf_risk_profile", sql.ETF_RISK_PROFILE_SQL),
+    ("portfolio_value_change", sql.PORTFOLIO_VALUE_CHANGE_SQL),
+    ("etf_net_flows", sql.ETF_NET_FLOWS_SQL),
+    ("etf_recommendations", sql.ETF_RECOMMENDATIONS_SQL),
 ]
 
 SNAPSHOT_CASES = [
