@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakefolio.functions.dates import ts_literal
 from lakefolio.operators import documents as docs
 from lakefolio.operators.document_links import document_links
+from lakefolio.operators.keyword_search import keyword_top_k
 from lakefolio.plans.chunk_log import extend_chunk_log
 from lakefolio.plans.layers import silver_tables
 from lakefolio.session import new_run_dir, run_clock
@@ -70,6 +71,13 @@ def chunk_ids(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/pdf_chunks")
 
 
+def question_keyword_search(spark: SparkSession, raw_root: str, k: int = 5) -> DataFrame:
+    """The five chunks that match each search question's words best."""
+    root = new_run_dir(spark, "question_keyword_search")
+    overwrite_table(docs.chunk_ids(pdf_text(spark, raw_root), run_clock()), f"{root}/pdf_chunks")
+    return keyword_top_k(read_landing(spark, raw_root, "search_questions"), spark.read.parquet(f"{root}/pdf_chunks"), k)
+
+
 def chunk_change_log(spark: SparkSession, raw_root: str) -> DataFrame:
     """Chunks added and removed by each day's extractions, in an append-only log."""
     return extend_chunk_log(spark, pages(spark, raw_root), f"{new_run_dir(spark, 'chunk_change_log')}/pdf_chunk_changes")

@@ -18,6 +18,7 @@ from lakefolio.operators.dedup import dedup_latest
 from lakefolio.operators.conform import conform
 from lakefolio.plans import feed_loads, medallion
 from lakefolio.plans.layers import SNAPSHOT_TABLES, feed_responses
+from lakefolio.plans.reconciliation import reconcile_layers
 from lakefolio.schemas import TABLE_SPECS
 from lakefolio.session import new_run_dir, run_clock
 from lakefolio.sources.landing import read_landing
@@ -75,6 +76,15 @@ def silver_build(spark: SparkSession, raw_root: str) -> DataFrame:
     return medallion.build_silver(spark, layers)
 
 
+def layer_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What became of every landing row after one run from empty layers, by table and date."""
+    layers = medallion.Layers(new_run_dir(spark, "layer_reconciliation"))
+    now = run_clock()
+    medallion.build_bronze(spark, stage_landing(spark, raw_root, layers.path("landing", ""), now), layers, now)
+    medallion.build_silver(spark, layers)
+    return reconcile_layers(spark, layers, layers.path("ops", "silver_review"))
+
+
 def gold_publish(spark: SparkSession, raw_root: str) -> DataFrame:
     """Bronze, silver, then the three published gold views: rows per view."""
     layers = medallion.Layers(new_run_dir(spark, "gold_publish"))

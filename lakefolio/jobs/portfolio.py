@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefolio.operators import analytics, gold, prices
+from lakefolio.operators import analytics, gold, prices, suitability
 from lakefolio.operators.corrections import VALUE_COLUMNS, ignored_corrections
 from lakefolio.operators.recommend import recommend
 from lakefolio.plans.layers import silver_tables
+from lakefolio.session import shared_root
 from lakefolio.sources.landing import read_landing
 
 
@@ -127,6 +128,20 @@ def etf_recommendations(spark: SparkSession, raw_root: str, run_date: str = "202
     return recommend(silver.holdings, silver.etf_master, run_date, k)
 
 
+def portfolio_suitability(spark: SparkSession, raw_root: str, start: str = "2026-01-01", run_date: str = "2026-02-28") -> DataFrame:
+    """How the present holdings of each customer would have fared day by day, beside others of the same risk profile."""
+    shared_root(spark)
+    silver = silver_tables(spark, raw_root)
+    return suitability.portfolio_suitability(silver.holdings, prices.asof_prices(silver.trades, start, run_date), silver.customers, run_date)
+
+
+def etf_steadier_alternatives(spark: SparkSession, raw_root: str, k: int = 5, min_days: int = 20) -> DataFrame:
+    """Less volatile funds that move most like each one."""
+    shared_root(spark)
+    silver = silver_tables(spark, raw_root)
+    return suitability.steadier_alternatives(silver.trades, silver.etf_master, k, min_days)
+
+
 def silver_change_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     """Late corrections that daily insert-only merges ignored, for all three snapshot tables."""
     found = [ignored_corrections(read_landing(spark, raw_root, name), name) for name in VALUE_COLUMNS]

@@ -302,3 +302,38 @@ ETF_RECOMMENDATIONS_SQL = SILVER_SQL + """
 )
 SELECT customer_id, r, other, isu_nm, score FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, other) AS r FROM scores WHERE score > 0) WHERE r <= 5"""
+
+
+PORTFOLIO_SUITABILITY_SQL = SILVER_SQL + _PRICES + """
+, steps AS (
+  SELECT a.isu_cd, a.bas_dd, a.tdd_clsprc AS p, b.tdd_clsprc AS q
+  FROM prices a LEFT JOIN prices b ON b.isu_cd = a.isu_cd AND b.bas_dd::DATE = a.bas_dd::DATE - 1
+), daily AS (
+  SELECT customer_id, s.bas_dd, sum(qty * p) AS value, sum(qty * (p - q)) / nullif(sum(qty * q), 0) AS gained
+  FROM s_holdings h JOIN steps s ON s.isu_cd = h.etf_code WHERE h.bas_dd = '2026-02-28' AND qty > 0 GROUP BY ALL
+), risks AS (
+  SELECT customer_id, max(value) FILTER (bas_dd = '2026-02-28') AS etf_value, stddev_samp(gained) AS volatility,
+    min(gained) AS worst, first(bas_dd ORDER BY gained NULLS LAST, bas_dd) AS worst_dd
+  FROM daily GROUP BY ALL HAVING count(gained) >= 2
+), levels AS (
+  SELECT customer_id, last(risk_profile_level ORDER BY bas_dd) AS level FROM s_customers WHERE bas_dd <= '2026-02-28' GROUP BY ALL
+)
+SELECT customer_id, level, etf_value, volatility, worst, worst_dd, median(volatility) OVER (PARTITION BY level)
+FROM risks LEFT JOIN levels USING (customer_id)"""
+
+ETF_STEADIER_ALTERNATIVES_SQL = SILVER_SQL + """
+, returns AS (
+  SELECT a.isu_cd, a.bas_dd, a.tdd_clsprc / b.tdd_clsprc - 1 AS r
+  FROM s_trades a JOIN s_trades b ON b.isu_cd = a.isu_cd AND b.bas_dd::DATE = a.bas_dd::DATE - 1
+  WHERE a.tdd_clsprc > 0 AND b.tdd_clsprc > 0
+), risk AS (SELECT isu_cd, round(stddev_samp(r), 9) AS v FROM returns GROUP BY ALL
+), listed AS (SELECT isu_cd, isu_nm FROM s_etf_master WHERE bas_dd = (SELECT max(bas_dd) FROM s_etf_master)
+), alike AS (
+  SELECT a.isu_cd, b.isu_cd AS alt, CASE WHEN stddev_pop(a.r) > 1e-12 AND stddev_pop(b.r) > 1e-12 THEN round(corr(a.r, b.r), 9) END AS c
+  FROM returns a JOIN returns b USING (bas_dd) WHERE a.isu_cd <> b.isu_cd GROUP BY ALL HAVING count(*) >= 20
+), ranked AS (
+  SELECT a.isu_cd, row_number() OVER (PARTITION BY a.isu_cd ORDER BY c DESC, alt) AS rank, alt, isu_nm, c, x.v, y.v AS alt_v
+  FROM alike a JOIN risk x ON x.isu_cd = a.isu_cd JOIN risk y ON y.isu_cd = alt JOIN listed l ON l.isu_cd = alt
+  WHERE y.v < x.v AND c > 0
+)
+SELECT * FROM ranked WHERE rank <= 5"""

@@ -24,6 +24,8 @@ CASES = [
     ("portfolio_value_change", sql.PORTFOLIO_VALUE_CHANGE_SQL),
     ("etf_net_flows", sql.ETF_NET_FLOWS_SQL),
     ("etf_recommendations", sql.ETF_RECOMMENDATIONS_SQL),
+    ("portfolio_suitability", sql.PORTFOLIO_SUITABILITY_SQL),
+    ("etf_steadier_alternatives", sql.ETF_STEADIER_ALTERNATIVES_SQL),
 ]
 
 SNAPSHOT_CASES = [
