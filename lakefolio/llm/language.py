@@ -37,7 +37,8 @@ RESULT = "lang_pred string, score double, accepted boolean"
 
 
 def distinct_words(text: str) -> bytes:
-    return " ".join(dict.fromkeys(WORD.findall(text.lower()))).encode("utf-8", "replace")
+    """The words that hold a letter; signs such as ½ and ² are numbers."""
+    return " ".join(dict.fromkeys(w for w in WORD.findall(text.lower()) if not w.isnumeric())).encode("utf-8", "replace")
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,9 @@ Plain patterns find e-mail addresses, IPv4 addresses, payment cards (Luhn-checke
 international phone numbers. A second pass undoes disguises: look-alike characters become
 their ASCII form, spelled digits become digits, and ``(at)`` or ``dot`` become ``@`` and
 ``.``. A spelled digit counts if a digit, another spelled digit, a plus sign or a dot stands next to
-it; a bare "at" counts before a name, a spelled dot and an ending of two or more letters, unless the
-words read as a sentence ("at the dot and"). Whether the result is an identifier is left to the plain patterns. Each rewrite keeps a map from rewritten to source characters, so that identifiers
+it; a bare "at" counts before a name, a spelled dot and a common or two-letter domain ending. Where that
+ending is also an English word ("it"), the address must end there. Whether the result is an identifier is
+left to the plain patterns. Each rewrite keeps a map from rewritten to source characters, so that identifiers
 found in the rewritten text are reported, and masked, where they stand in the source.
 
 A null text counts as empty and has no spans. Every text is scanned whole, in time linear in
@@ -47,13 +48,14 @@ _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DOT = r"(?:\sdot\s|\s?[\[({<]\s?dot\s?[\])}>]\s?)"
 #: Endings that tell an address from a sentence whatever name stands before them.
 _TOP_DOMAIN = "(?:com|net|org|edu|gov|info|io|co|eu|de|fr|es|uk)"
-#: Before a spelled dot, and after it, these words belong to a sentence.
+#: Before a spelled dot these words belong to a sentence, and after it the short ones may.
 _NO_NAME = "(?:the|an?|this|that|each|every|any|which)"
-_NO_ENDING = "(?:and|or|but|the|that|this|then|than|with|from|for|was|were|are|has|had|which|where|when|on|by|if)"
+_SHORT_WORD = "(?:am|an|as|at|be|by|do|go|he|if|in|is|it|me|my|no|of|on|or|so|to|up|us|we)"
+_ENDING = rf"(?:(?!{_SHORT_WORD}\b)[a-z]{{2}}\b|{_SHORT_WORD}(?=\s*(?:[.,;:!?)\n]|\Z)))"
 _GAP = r"(?:\s|-)"
 DISGUISE = re.compile(
     rf"(?P<at>\s?[\[({{<]\s?at\s?[\])}}>]\s?|(?<=\w)\sat\s(?=(?:[a-z0-9-]+{_DOT})+{_TOP_DOMAIN}\b"
-    rf"|(?!{_NO_NAME}{_DOT})[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)*?{_DOT}(?!{_NO_ENDING}\b)[a-z]{{2,}}\b))"
+    rf"|(?!{_NO_NAME}{_DOT})[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)*?{_DOT}{_ENDING}))"
     rf"|(?P<dot>\s?[\[({{<]\s?dot\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w))"
     rf"|(?P<digits>\b(?:plus{_GAP})?{_WORD}(?:{_GAP}{_WORD})*\b)", re.IGNORECASE | re.ASCII)
 #: What stands before or after spelled digits that belong to a number.
