@@ -46,6 +46,12 @@ def test_codes_are_found_where_nothing_touches_them(spark):
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
 
 
+def test_texts_are_never_broadcast_to_find_codes(spark):
+    pages = spark.createDataFrame([("/a", "a.pdf", 1, "Q10001 and more")], "source_path string, source_file string, page_num long, text string")
+    links = document_links(pages, spark.createDataFrame([("Q10001", "fund")], "isu_cd string, isu_nm string"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_index_neighbours_recall(spark, request, folder):
     root = request.getfixturevalue(folder)
