@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakefolio.operators.set_scores import best_items
+from lakefolio.session import new_run_dir
+from lakefolio.sources.sinks import overwrite_table
+
 #: How soon repeats of a term stop counting, and how much long texts are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
@@ -19,20 +23,28 @@ def keyword_top_k(questions: DataFrame, chunks: DataFrame, k: int = 5) -> DataFr
     """The ``k`` chunks that match each question's words best; fewer if fewer match at all.
 
     ``chunks`` is read three times and should be a written table. Only terms that a question has are counted, and each
-    chunk's repeats are added up before anything is shuffled by term.
+    chunk's repeats are added up before anything is shuffled by term. Questions with the same terms are searched once.
     """
-    wanted = questions.select("question_id", F.explode(F.array_distinct(terms(F.col("question")))).alias("term"))
+    work = new_run_dir(questions.sparkSession, "keyword_search")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        overwrite_table(rows, f"{work}/{name}")
+        return rows.sparkSession.read.parquet(f"{work}/{name}")
+
+    own = F.array_sort(F.array_distinct(terms(F.col("question"))))
+    asked = stored("asked", questions.select("question_id", own.alias("keys")).where(F.size("keys") > 0)
+                   .withColumn("set_id", F.md5(F.array_join("keys", " "))))
+    sets = asked.select("set_id", "keys").dropDuplicates(["set_id"])
     sized = chunks.select("chunk_id", terms(F.coalesce("chunk_text", F.lit(""))).alias("terms"))
     total, mean = sized.agg(F.count("*"), F.avg(F.size("terms"))).first()
-    postings = (sized.select("chunk_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-                .join(wanted.select("term").distinct(), "term", "left_semi")
-                .groupBy("term", "chunk_id", "length").agg(F.count("*").alias("f")))
+    wanted = sets.select(F.explode("keys").alias("term")).distinct()
+    postings = stored("postings", sized.select("chunk_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+                      .groupBy("term", "chunk_id", "length").agg(F.count("*").alias("f")).join(wanted, "term", "left_semi"))
     spread = postings.groupBy("term").agg(F.count("*").alias("n"))
     rarity = F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean or 1.0))
     weight = rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + held_back)
-    scores = (wanted.join(spread, "term").join(postings, "term").groupBy("question_id", "chunk_id")
-              .agg(F.round(F.sum(weight), 9).alias("score")).where("score > 0"))
-    rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("score"), "chunk_id"))
-    return scores.withColumn("rank", rank).where(F.col("rank") <= k).join(chunks, "chunk_id").select(
+    weights = stored("weights", postings.join(spread, "term").select(F.col("term").alias("key"), F.col("chunk_id").alias("item"), weight.alias("weight")))
+    best = best_items(sets, weights, k).withColumnRenamed("item", "chunk_id")
+    return asked.join(best, "set_id").join(chunks.hint("merge"), "chunk_id").select(
         "question_id", "rank", "chunk_id", "source_file", "page_num", "chunk_text", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakefolio.jobs import documents, pipeline
 from lakefolio.operators.keyword_search import keyword_top_k
+from lakefolio.operators import set_scores
 from lakefolio.operators.ordering import group_medians
 from lakefolio.plans.reconciliation import left_out_rows
 from lakefolio.session import shared_root
@@ -54,6 +55,21 @@ def test_keyword_search_over_all_chunks(spark, request, folder):
     assert _found(documents.question_keyword_search(spark, root)) == _best_chunks(questions, chunks)
 
 
+@pytest.mark.parametrize("skip_own", [False, True])
+def test_best_items_over_many_blocks(spark, monkeypatch, skip_own):
+    monkeypatch.setattr(set_scores, "SET_ROWS", 3)
+    monkeypatch.setattr(set_scores, "WEIGHT_ROWS", 20)
+    weights = {(a, b): (3 * i + 5 * j) % 7 / 3 for i, a in enumerate("abcdef") for j, b in enumerate("abcdefghijklmno") if (i + j) % 4}
+    sets = {f"s{i}": sorted({"abcdefz"[i % 7], "abcdefz"[i * i % 7], "f"}) for i in range(12)}
+    got = set_scores.best_items(spark.createDataFrame(list(sets.items()), "set_id string, keys array<string>"),
+                                spark.createDataFrame([(*at, w) for at, w in weights.items()], "key string, item string, weight double"), 4, skip_own)
+    want = set()
+    for name, keys in sets.items():
+        scores = [(-round(sum(weights.get((a, b), 0.0) for a in keys), 9), b) for b in "abcdefghijklmno" if not (skip_own and b in keys)]
+        want |= {(name, i + 1, b, -x) for i, (x, b) in enumerate(sorted(scores)[:4]) if x < 0}
+    assert set(map(tuple, got.collect())) == want
+
+
 def test_left_out_rows_have_a_reason(spark):
     layout = "customer_id string, bas_dd string, load_ts timestamp, source_sys string, etf_code string, qty {}, _ingestion_ts timestamp, _bronze_source string"
     rows = [("c1", "d1", "E1", 5), ("c1", "d1", "E1", 5), ("c1", "d1", "E1", 4), ("c1", "d1", None, 1), ("c2", "d1", "E1", None), ("c2", "d1", "E1", None)]
