@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefolio.operators.set_scores import best_items
+from lakefolio.session import new_run_dir
+from lakefolio.sources.sinks import overwrite_table
+
 
 def latest_master(master: DataFrame, run_date: str) -> DataFrame:
     """The ETF master rows of its latest date on or before ``run_date``."""
@@ -32,14 +36,19 @@ def recommend(holdings: DataFrame, master: DataFrame, run_date: str, k: int = 5)
 
     Customers with the same holdings get the same list, so lists are made once for each distinct set of codes.
     """
-    held = holdings.where((F.col("bas_dd") == run_date) & (F.col("qty") > 0)).select("customer_id", "etf_code")
-    baskets = held.groupBy("customer_id").agg(F.array_sort(F.collect_set("etf_code")).alias("codes"))
-    listed = latest_master(master, run_date).select(F.col("isu_cd").alias("other"), F.col("isu_nm").alias("etf_name"))
-    similar = co_holding_similarity(held).join(listed, "other")
-    scores = (baskets.select("codes").distinct().select("codes", F.explode("codes").alias("etf_code")).join(similar, "etf_code")
-              .where(~F.array_contains("codes", F.col("other"))).groupBy("codes", "other")
-              .agg(F.round(F.sum("similarity"), 9).alias("score"), F.first("etf_name").alias("etf_name")))
-    best = Window.partitionBy("codes").orderBy(F.desc("score"), "other")
-    ranked = scores.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    lists = ranked.groupBy("codes").agg(F.collect_list(F.struct("rank", F.col("other").alias("etf_code"), "etf_name", "score")).alias("list"))
-    return baskets.join(lists, "codes").select("customer_id", F.explode("list").alias("r")).select("customer_id", "r.*")
+    work = new_run_dir(holdings.sparkSession, "recommend")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        overwrite_table(rows, f"{work}/{name}")
+        return rows.sparkSession.read.parquet(f"{work}/{name}")
+
+    held = stored("held", holdings.where((F.col("bas_dd") == run_date) & (F.col("qty") > 0)).select("customer_id", "etf_code"))
+    baskets = stored("baskets", held.groupBy("customer_id").agg(F.array_sort(F.collect_set("etf_code")).alias("keys"))
+                     .withColumn("set_id", F.md5(F.to_json("keys"))))
+    listed = stored("listed", latest_master(master, run_date).select(F.col("isu_cd").alias("etf_code"), F.col("isu_nm").alias("etf_name")))
+    similar = stored("similar", co_holding_similarity(held).join(listed.select(F.col("etf_code").alias("other")), "other").select(
+        F.col("etf_code").alias("key"), F.col("other").alias("item"), F.col("similarity").alias("weight")))
+    ranked = best_items(stored("sets", baskets.select("set_id", "keys").dropDuplicates(["set_id"])), similar, k, skip_own=True)
+    lists = (ranked.withColumnRenamed("item", "etf_code").join(listed, "etf_code").groupBy("set_id")
+             .agg(F.collect_list(F.struct("rank", "etf_code", "etf_name", "score")).alias("list")))
+    return baskets.select("customer_id", "set_id").join(lists, "set_id").select("customer_id", F.explode("list").alias("r")).select("customer_id", "r.*")
