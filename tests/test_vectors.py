@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakefolio.functions.embedding import hashed_bow
 from lakefolio.jobs import vectors as jobs
@@ -38,6 +39,14 @@ def test_exact_top_k_matches_brute_force(spark, request, folder):
         assert np.allclose([s for _, s in got[qid]], [s for _, s in lst], rtol=1e-9)
 
 
+def test_long_vectors_meet_in_small_blocks(spark, monkeypatch):
+    blocks = []
+    monkeypatch.setattr(vec, "blocked_top_k", lambda q, c, k, query_blocks, cand_blocks: blocks.append((query_blocks, cand_blocks)))
+    long = spark.range(5000).select("id", F.array_repeat(F.lit(1.0), 8000).alias("vec"))
+    vec.vector_top_k(long, long)
+    assert min(blocks[0]) >= 5000 * 8000 / vec.BLOCK_VALUES
+
+
 def test_approx_top_k_recall(spark, sf001):
     exact = {(r.query_id, r.vec_id) for r in jobs.vector_top_k(spark, sf001).collect()}
     approx = jobs.vector_top_k_approx(spark, sf001).collect()
