@@ -107,6 +107,16 @@ def test_quality_ranks_unseen_texts(spark):
     assert {r.score for r in flat.collect()} == {0.5}
 
 
+def test_every_labelled_row_is_compared(spark):
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("id"), (F.col("id") % 5 == 0).cast("int").alias("quality"),
+                                    F.array(F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(0).cast("double"),
+                                            F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id")).cast("double")).alias("x"))
+    pairs = quality_rank.pair_differences(rows, 600).collect()
+    assert {abs(x) for p in pairs for x in p.difference} == set(map(float, range(3000)))
+    assert all((p.difference[0] >= 0) == (p.better == 1) for p in pairs if p.difference[0])
+    assert len(pairs) < 3000 * quality_rank.PARTNERS
+
+
 def test_archives_give_back_every_record(spark, tmp_path):
     page = "<p>" + "é" * 700 + "</p>"
     rows = [(1, "http://a/1", page), (2, None, page), (3, "http://a/ 3\r\n", page), (4, "u", "short"), (5, "u", "short"),
