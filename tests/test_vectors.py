@@ -74,6 +74,13 @@ def test_embedding_count_mismatch_fails(spark):
         bad.collect()
 
 
+def test_texts_are_embedded_a_few_at_a_time(spark):
+    def sized(texts):
+        return np.full((len(texts), 1), len(texts))
+    rows = vec.embed_column(spark.range(0, 1200, 1, 1).select(F.col("id").cast("string").alias("t")), "t", sized).collect()
+    assert len(rows) == 1200 and max(r.embedding[0] for r in rows) <= vec.EMBEDDED_TEXTS
+
+
 def test_batches_are_consecutive(spark, sf001):
     rows = jobs.embedding_batches(spark, sf001).collect()
     idx = sorted((r.batch_no - 1) * 200 + r.batch_pos - 1 for r in rows)
