@@ -19,11 +19,11 @@ Each text is first compared with its most similar earlier neighbour. Then every
 several groups gets up to three hubs: the text with most links so far, such as the original of many
 copies, and the most linked ones of two different groups. All others that are not in a hub's group are
 compared with it, first by signature. The next round takes other hubs, until a round adds no link. Each
-round compares a text at most three times for each of its bands, so the work grows in proportion to
-the texts, however many share a band. The lists of bands hold no signatures. Two texts of which
-neither became a hub may stay apart, though they alone would be linked; ``exhaustive`` compares all
-that share a band, at a cost that grows with the square of a group. Texts that differ only in case
-and white space are one from the start.
+round compares a text at most three times for each of its bands, and the lists of bands hold no
+signatures. What is left are bands whose texts still belong to several groups. There all texts of
+different groups are compared, block by block, so that no link is lost; this part grows with the
+square of the texts that share a band but are no near duplicates. ``exhaustive`` does so from the
+start, without hubs. Texts that differ only in case and white space are one from the start.
 
 Texts of one to four words are a single run. Texts without a word are copies of each other. A null
 text is a group of its own. An empty table gives an empty result. Rows with equal keys get the
@@ -216,9 +216,8 @@ def choose_hubs(rooted: DataFrame) -> DataFrame:
     return best.where("low.root != high.root").select("band", F.array_distinct(F.array("most", "low", "high")).alias("hubs"))
 
 
-def across_groups(texts: DataFrame, least: float, likely: float, most: int) -> DataFrame:
-    """Distinct pairs ``a > b`` of ``texts`` (``node, root, signature``) that share a band, but no root."""
-    listed = texts.select("node", "root", "signature", F.explode(_bands()).alias("band"))
+def across_groups(listed: DataFrame, least: float, likely: float, most: int) -> DataFrame:
+    """Distinct pairs ``a > b`` of ``listed`` (``band, node, root, signature``) that share a band, but no root."""
     mixed = (listed.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low != high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -296,14 +295,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     banded = stored("bands", shared_bands(single))
     texts = stored("texts", docs.where(F.col(text).isNotNull()).select(node.alias("node"), F.col(text).alias("text"))
                    .join(banded.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
-    near = neighbours(banded.join(single.hint("merge"), "node").where(F.array_contains(_bands(), F.col("band"))), least)
+
+    def with_signatures(bands: DataFrame) -> DataFrame:
+        return bands.join(single.hint("merge"), "node").where(F.array_contains(_bands(), F.col("band")))
+
+    near = neighbours(with_signatures(banded), least)
     compared = stored("closest", near.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")))
     links = stored("closest-links", verified(compared, texts, threshold))
-    groups, turn = components(links, f"{work}/closest-groups"), 0
+    groups, turn, most = components(links, f"{work}/closest-groups"), 0, 1
     while True:
         if exhaustive:
-            rooted = single.join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-            pairs = across_groups(rooted, least, threshold, 64 ** turn)
+            rooted = with_signatures(banded).join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+            pairs, most = across_groups(rooted, least, threshold, most), most * 64
         else:
             degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
             known = groups.join(degrees, "node")
@@ -324,10 +327,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         if added:
             links = links.union(found)
             groups = components(links, f"{work}/groups-{turn}")
-        if pairs.where("more").isEmpty() if exhaustive else not added:
+        if exhaustive and pairs.where("more").isEmpty():
             break
         if not exhaustive:
             banded = met.where("NOT led").select("band", "node")  # a hub has met all others of its band
+            exhaustive = not added
         compared, turn = compared.union(fresh), turn + 1
     placed = signed.select("key", "node").join(groups, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
     named = placed.join(placed.groupBy("root").agg(F.min("key").alias("group_id")), "root").select("key", "group_id")

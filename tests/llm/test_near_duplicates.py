@@ -1,8 +1,11 @@
 """Near-duplicate groups against a comparison of all pairs, and the number of pairs in a large group."""
 
 import glob
+import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from lakefolio.llm import near_duplicates
 from lakefolio.llm.near_duplicates import near_duplicate_groups, similarity, word_runs
 
@@ -17,12 +20,7 @@ def _copies(rng, original, n, edits):
     return made
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
-    rng = random.Random(5)
-    texts = [None, "", " \n", "short text", "Short  text", "another"]
-    for _ in range(25):
-        original = [f"w{rng.randrange(3000)}" for _ in range(200)]
-        texts += [" ".join(original), *_copies(rng, original, rng.randrange(4), 2), *_copies(rng, original, 1, 30)]
+def _groups_of_all_pairs(texts):
     root = list(range(len(texts)))
 
     def find(i):
@@ -37,9 +35,32 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
             if blank or similarity(runs[i], runs[j]) >= 0.8:
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
+    return {i: find(i) for i in range(len(texts))}
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    texts = [None, "", " \n", "short text", "Short  text", "another"]
+    for _ in range(25):
+        original = [f"w{rng.randrange(3000)}" for _ in range(200)]
+        texts += [" ".join(original), *_copies(rng, original, rng.randrange(4), 2), *_copies(rng, original, 1, 30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
-    assert got == {i: find(i) for i in range(len(texts))}
+    assert got == _groups_of_all_pairs(texts)
+
+
+def test_links_that_no_hub_has_are_found(spark, monkeypatch):
+    """Parts of a long made-up text: two crowds too far apart to be linked, but for a text at the edge of each."""
+    long, choose = [f"w{i}" for i in range(300)], near_duplicates.choose_hubs
+    texts = [" ".join(long[at:at + 200]) for at in (0, 1, 2, 3, 18, 36, 51, 52, 53, 54)]
+    # the first candidates and hubs miss the link at the edge
+    monkeypatch.setattr(near_duplicates, "neighbours", lambda listed, least: pairs)
+    monkeypatch.setattr(near_duplicates, "choose_hubs", lambda rooted: choose(rooted).withColumn("hubs", F.slice("hubs", 1, 1)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    node = {i: bytes.fromhex(hashlib.md5(t.encode()).hexdigest()) for i, t in enumerate(texts)}
+    crowds = [(0, 1), (0, 2), (0, 3), (0, 4), (9, 8), (9, 7), (9, 6), (9, 5)]
+    pairs = spark.createDataFrame([(*sorted((node[a], node[b]), reverse=True), 0.9) for a, b in crowds], "a binary, b binary, share double")
+    assert {r.group_id for r in near_duplicate_groups(docs).collect()} == {0} == set(_groups_of_all_pairs(texts).values())
 
 
 def test_pairs_grow_with_the_size_of_a_group(spark, tmp_path, monkeypatch):
