@@ -53,9 +53,9 @@ def test_links_that_no_hub_has_are_found(spark, monkeypatch):
     """Parts of a long made-up text: two crowds too far apart to be linked, but for a text at the edge of each."""
     long, choose = [f"w{i}" for i in range(300)], near_duplicates.choose_hubs
     texts = [" ".join(long[at:at + 200]) for at in (0, 1, 2, 3, 18, 36, 51, 52, 53, 54)]
-    # the first candidates and hubs miss the link at the edge
+    # the first candidates miss the link at the edge, and no hub is chosen
     monkeypatch.setattr(near_duplicates, "neighbours", lambda listed, least: pairs)
-    monkeypatch.setattr(near_duplicates, "choose_hubs", lambda rooted: choose(rooted).withColumn("hubs", F.slice("hubs", 1, 1)))
+    monkeypatch.setattr(near_duplicates, "choose_hubs", lambda rooted: choose(rooted).withColumn("hubs", F.slice("hubs", 1, 0)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     node = {i: bytes.fromhex(hashlib.md5(t.encode()).hexdigest()) for i, t in enumerate(texts)}
     crowds = [(0, 1), (0, 2), (0, 3), (0, 4), (9, 8), (9, 7), (9, 6), (9, 5)]
