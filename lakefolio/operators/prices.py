@@ -40,6 +40,14 @@ def risk_profile(trades: DataFrame) -> DataFrame:
         F.when(F.count("step") > 1, F.stddev_samp("step")).alias("volatility"), F.max("loss").alias("max_drawdown"))
 
 
+def _snapshots(holdings: DataFrame) -> DataFrame:
+    """``customer_id, bas_dd, positions``: one row per snapshot, so that windows over a customer's dates hold no more.
+
+    Silver holdings are dealt by customer already; then neither this nor such a window shuffles them.
+    """
+    return holdings.groupBy("customer_id", "bas_dd").agg(F.collect_list(F.struct("etf_code", "qty")).alias("positions"))
+
+
 def portfolio_value_change(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """How each customer's ETF value moved since their previous snapshot, split into market and trading.
 
@@ -69,12 +77,13 @@ def net_flows(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     :func:`portfolio_value_change`.
     """
     dates = Window.partitionBy("customer_id").orderBy("bas_dd")
-    snapshots = holdings.select("customer_id", "bas_dd").distinct().select(
-        "customer_id", "bas_dd", F.lag("bas_dd").over(dates).alias("prev_dd"), F.lead("bas_dd").over(dates).alias("next_dd"))
-    held = holdings.select("customer_id", "bas_dd", "etf_code", "qty").join(snapshots, ["customer_id", "bas_dd"])
-    now = held.where("prev_dd IS NOT NULL").select("customer_id", "bas_dd", "etf_code", "qty", F.lit(1).alias("sign"))
-    before = held.where("next_dd IS NOT NULL").select("customer_id", F.col("next_dd").alias("bas_dd"), "etf_code", "qty", F.lit(-1).alias("sign"))
-    change = now.union(before).groupBy("customer_id", "bas_dd", "etf_code").agg(
+    both = _snapshots(holdings).withColumn("before", F.lag("positions").over(dates)).where("before IS NOT NULL")
+
+    def signed(positions: str, sign: int) -> Column:
+        return F.transform(positions, lambda p: F.struct(p["etf_code"].alias("etf_code"), p["qty"].alias("qty"), F.lit(sign).alias("sign")))
+
+    moves = both.select("customer_id", "bas_dd", F.inline(F.concat(signed("positions", 1), signed("before", -1))))
+    change = moves.groupBy("customer_id", "bas_dd", "etf_code").agg(
         F.when(F.count("qty") == F.count("*"), F.sum(F.col("qty") * F.col("sign"))).alias("change"))
     bought, sold = F.when(F.col("change") > 0, F.col("change")), F.when(F.col("change") < 0, -F.col("change"))
     flows = change.where("change != 0").groupBy("bas_dd", "etf_code").agg(

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from lakefolio.operators import prices
 from lakefolio.plans.layers import silver_table
 from lakefolio.plans.reconciliation import left_out_rows
 from lakefolio.schemas import CUSTOMER_HOLDINGS
@@ -28,6 +29,13 @@ def closes(spark):
     return spark.createDataFrame(rows, "bas_dd string, isu_cd string, tdd_clsprc double")
 
 
+def test_net_flows_shuffle_holdings_once(landing, closes):
+    flows = prices.net_flows(silver_table(landing, "customer_etf_portfolio"), closes)
+    assert plan(flows).count("hashpartitioning(customer_id") == 1
+    assert {tuple(r) for r in flows.collect()} == {
+        ("2026-01-03", "A", 1, 1, 2.0, 4.0, -20.0), ("2026-01-03", "C", 1, 0, 1.0, 0.0, None), ("2026-01-03", "B", 1, 0, 4.0, 0.0, 80.0)}
+
+
 def test_left_out_rows_are_found_without_a_join(spark, landing):
     bronze = landing.union(landing.where("customer_id = 'c3'"))
     left_out = left_out_rows(bronze, silver_table(bronze, "customer_etf_portfolio"), "customer_etf_portfolio")
