@@ -11,6 +11,7 @@ join (with skew splitting for a hot fund) when they are too large.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,15 +100,19 @@ def customer_portfolio_asof(silver: Silver) -> DataFrame:
     cash = silver.cash.select("customer_id", "bas_dd", "cash_amt")
     hold = silver.holdings.select("customer_id", "bas_dd", "etf_code", "qty")
 
-    pairs = (m.select("customer_id", "bas_dd")
-             .unionByName(cash.select("customer_id", "bas_dd"))
-             .unionByName(hold.select("customer_id", "bas_dd"))
-             .distinct())
-    tagged = (pairs.join(m.withColumn("_m", F.lit(True)), ["customer_id", "bas_dd"], "left")
-              .withColumn("_m", F.coalesce("_m", F.lit(False))))
-    # A pair belongs to the result once some master row precedes it.
-    prof = (_latest_on_or_before(tagged, ["customer_id"], prof_cols, "_m")
-            .where("_found").drop("_found"))
+    # One row per customer and date, with the positions as a list: the window below
+    # and the tables it is made of are all dealt by customer.
+    parts = [m.select("customer_id", "bas_dd", F.struct(*prof_cols).alias("profile")), cash,
+             hold.groupBy("customer_id", "bas_dd").agg(
+                 F.collect_list(F.struct("etf_code", "qty")).alias("positions"))]
+    days = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            .groupBy("customer_id", "bas_dd")
+            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("profile", "cash_amt", "positions")]))
+    # A date belongs to the result once some master row precedes it.
+    so_far = Window.partitionBy("customer_id").orderBy("bas_dd").rowsBetween(Window.unboundedPreceding, 0)
+    known = (days.withColumn("profile", F.last("profile", ignorenulls=True).over(so_far))
+             .where(F.col("profile").isNotNull())
+             .select("customer_id", "bas_dd", "profile.*", "cash_amt", F.inline_outer("positions")))
 
     code_dates = hold.select("etf_code", "bas_dd").distinct()
     names = silver.etf_master.select(F.col("isu_cd").alias("etf_code"), "bas_dd",
@@ -124,10 +129,8 @@ def customer_portfolio_asof(silver: Silver) -> DataFrame:
                  .withColumn("_p", F.coalesce("_p", F.lit(False))))
     px_asof = _latest_on_or_before(px_events, ["etf_code"], ["tdd_clsprc"], "_p").drop("_found")
 
-    df = (prof.join(cash, ["customer_id", "bas_dd"], "left")
-              .join(hold, ["customer_id", "bas_dd"], "left")
-              .join(name_asof, ["etf_code", "bas_dd"], "left")
-              .join(px_asof, ["etf_code", "bas_dd"], "left"))
+    df = (known.join(name_asof, ["etf_code", "bas_dd"], "left")
+               .join(px_asof, ["etf_code", "bas_dd"], "left"))
     return _valued(df)
 
 

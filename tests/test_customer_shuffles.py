@@ -4,10 +4,10 @@ import datetime as dt
 
 import pytest
 
-from lakefolio.operators import prices
+from lakefolio.operators import gold, prices
 from lakefolio.plans.layers import silver_table
 from lakefolio.plans.reconciliation import left_out_rows
-from lakefolio.schemas import CUSTOMER_HOLDINGS
+from lakefolio.schemas import CUSTOMER_CASH, CUSTOMER_HOLDINGS, CUSTOMER_MASTER
 
 MORNING = dt.datetime(2026, 1, 5, 9)
 
@@ -41,3 +41,19 @@ def test_left_out_rows_are_found_without_a_join(spark, landing):
     left_out = left_out_rows(bronze, silver_table(bronze, "customer_etf_portfolio"), "customer_etf_portfolio")
     assert "Join" not in plan(left_out)
     assert [(r.reason, r.bas_dd, r.row_cnt) for r in left_out.collect()] == [("repeat", "2026-01-01", 1)]
+
+
+def test_asof_reads_each_customer_table_once(spark, landing, closes):
+    masters = spark.createDataFrame([("2026-01-02", "c1", 1990, 1, "low", None, "A", MORNING, "t"),
+                                     ("2026-01-01", "c3", 1990, None, None, None, None, MORNING, "t")], CUSTOMER_MASTER)
+    cash = spark.createDataFrame([("c1", "2026-01-04", MORNING, "t", 3), ("c2", "2026-01-04", MORNING, "t", 3)], CUSTOMER_CASH)
+    names = closes.selectExpr("bas_dd", "isu_cd", "isu_cd AS isu_nm", "'x' AS idx_ind_nm").where("bas_dd = '2026-01-01'")
+    silver = gold.Silver(*[silver_table(df, name) for df, name in (
+        (masters, "customer_master"), (cash, "customer_cash_portfolio"), (landing, "customer_etf_portfolio"))], names, closes)
+    valued = gold.customer_portfolio_asof(silver)
+    # the fourth is for the dates on which each fund is held, the fifth joins the dates of a customer
+    assert plan(valued).count("hashpartitioning(customer_id") <= 5
+    got = {(r.customer_id, r.bas_dd, r.etf_code, r.etf_name, r.risk_profile_name, r.est_total_asset) for r in valued.collect()}
+    assert got == {("c1", "2026-01-02", None, None, "low", 0.0), ("c1", "2026-01-03", "A", "A", "low", 70.0),
+                   ("c1", "2026-01-03", "C", None, "low", 0.0), ("c1", "2026-01-04", None, None, "low", 3.0),
+                   ("c3", "2026-01-01", "A", "A", None, 90.0)}
