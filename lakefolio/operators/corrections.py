@@ -32,7 +32,7 @@ def ignored_corrections(landing: DataFrame, table: str) -> DataFrame:
     for each day on which a key was loaded.
     """
     spec, values = TABLE_SPECS[table], VALUE_COLUMNS[table]
-    daily = dedup_latest(conform(landing, spec).withColumn("load_day", utc_day("load_ts")), [*spec.keys, "load_day"])
+    daily = dedup_latest(conform(landing, spec).withColumn("load_day", utc_day("load_ts")), [*spec.keys, "load_day"], deal_by=spec.keys[:1])
     kept = Window.partitionBy(*spec.keys).orderBy("load_day")
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.first(_text(table, c)).over(kept).alias("silver_value"),
                                _text(table, c).alias("ignored_value")) for c in values])

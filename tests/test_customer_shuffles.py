@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from lakefolio.operators import gold, prices
+from lakefolio.operators.corrections import ignored_corrections
 from lakefolio.plans.layers import silver_table
 from lakefolio.plans.reconciliation import left_out_rows
 from lakefolio.schemas import CUSTOMER_CASH, CUSTOMER_HOLDINGS, CUSTOMER_MASTER
@@ -36,6 +37,10 @@ def test_net_flows_shuffle_holdings_once(landing, closes):
         ("2026-01-03", "A", 1, 1, 2.0, 4.0, -20.0), ("2026-01-03", "C", 1, 0, 1.0, 0.0, None), ("2026-01-03", "B", 1, 0, 4.0, 0.0, 80.0)}
 
 
+def test_late_corrections_shuffle_once(landing):
+    assert plan(ignored_corrections(landing, "customer_etf_portfolio")).count("hashpartitioning(") == 1
+
+
 def test_left_out_rows_are_found_without_a_join(spark, landing):
     bronze = landing.union(landing.where("customer_id = 'c3'"))
     left_out = left_out_rows(bronze, silver_table(bronze, "customer_etf_portfolio"), "customer_etf_portfolio")
