@@ -56,11 +56,11 @@ def portfolio_value_change(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     snapshot before. A position without a quantity or a price counts as nothing.
     """
     dates = Window.partitionBy("customer_id").orderBy("bas_dd")
-    snapshots = holdings.select("customer_id", "bas_dd").distinct().withColumn("next_dd", F.lead("bas_dd").over(dates))
+    held = _snapshots(holdings).withColumn("next_dd", F.lead("bas_dd").over(dates)).select(
+        "customer_id", "bas_dd", "next_dd", F.inline("positions"))
     now = prices.select(F.col("isu_cd").alias("etf_code"), "bas_dd", F.col("tdd_clsprc").alias("price"))
     later = prices.select(F.col("isu_cd").alias("etf_code"), F.col("bas_dd").alias("next_dd"), F.col("tdd_clsprc").alias("next_price"))
-    valued = (holdings.select("customer_id", "bas_dd", "etf_code", "qty").join(snapshots, ["customer_id", "bas_dd"])
-              .join(now, ["etf_code", "bas_dd"], "left").join(later, ["etf_code", "next_dd"], "left"))
+    valued = held.join(now, ["etf_code", "bas_dd"], "left").join(later, ["etf_code", "next_dd"], "left")
     totals = valued.groupBy("customer_id", "bas_dd").agg(
         F.coalesce(F.sum(F.col("qty") * F.col("price")), F.lit(0.0)).alias("end_value"),
         F.coalesce(F.sum(F.col("qty") * (F.col("next_price") - F.col("price"))), F.lit(0.0)).alias("moved"))

@@ -37,6 +37,13 @@ def test_net_flows_shuffle_holdings_once(landing, closes):
         ("2026-01-03", "A", 1, 1, 2.0, 4.0, -20.0), ("2026-01-03", "C", 1, 0, 1.0, 0.0, None), ("2026-01-03", "B", 1, 0, 4.0, 0.0, 80.0)}
 
 
+def test_value_change_finds_the_next_snapshot_without_a_shuffle(landing, closes):
+    change = prices.portfolio_value_change(silver_table(landing, "customer_etf_portfolio"), closes)
+    assert plan(change).count("hashpartitioning(customer_id") <= 3  # holdings, sums per snapshot, their order per customer
+    assert {tuple(r) for r in change.collect()} == {
+        ("c1", "2026-01-03", "2026-01-01", 50.0, 70.0, 0.0, 20.0), ("c2", "2026-01-03", "2026-01-02", 40.0, 80.0, 0.0, 40.0)}
+
+
 def test_late_corrections_shuffle_once(landing):
     assert plan(ignored_corrections(landing, "customer_etf_portfolio")).count("hashpartitioning(") == 1
 
