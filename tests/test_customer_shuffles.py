@@ -6,6 +6,7 @@ import pytest
 
 from lakefolio.operators import gold, prices
 from lakefolio.operators.corrections import ignored_corrections
+from lakefolio.plans import medallion
 from lakefolio.plans.layers import silver_table
 from lakefolio.plans.reconciliation import left_out_rows
 from lakefolio.schemas import CUSTOMER_CASH, CUSTOMER_HOLDINGS, CUSTOMER_MASTER
@@ -69,3 +70,10 @@ def test_asof_reads_each_customer_table_once(spark, landing, closes):
     assert got == {("c1", "2026-01-02", None, None, "low", 0.0), ("c1", "2026-01-03", "A", "A", "low", 70.0),
                    ("c1", "2026-01-03", "C", None, "low", 0.0), ("c1", "2026-01-04", None, None, "low", 3.0),
                    ("c3", "2026-01-01", "A", "A", None, 90.0)}
+
+
+def test_stored_positions_are_not_valued_again(spark, landing):
+    stored = spark.createDataFrame([], ", ".join(f"{c} string" for c in gold.PORTFOLIO_COLUMNS))
+    silver = gold.Silver(None, None, None, None, landing.selectExpr(*[f"'' AS {c}" for c in (
+        "bas_dd", "isu_cd", "isu_nm", "idx_ind_nm", "tdd_clsprc", "nav", "fluc_rt", "acc_trdvol", "acc_trdval", "mktcap")]))
+    assert "Join" not in plan(medallion.gold_results(silver, stored)["vw_customer_asset_allocation_daily"])
