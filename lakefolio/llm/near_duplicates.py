@@ -17,13 +17,13 @@ Candidates are verified on the texts themselves: they are linked if the share of
 the weighted similarity, reaches the threshold. Groups are the connected components of the links.
 Each text is first compared with its most similar earlier neighbour. Then every band with texts of
 several groups gets up to three hubs: the text with most links so far, such as the original of many
-copies, and the most linked ones of two different groups. All others that are not in a hub's group are
-compared with it, first by signature. The next round takes other hubs, until a round adds no link. Each
-round compares a text at most three times for each of its bands, and the lists of bands hold no
-signatures. What is left are bands whose texts still belong to several groups. There all texts of
-different groups are compared, block by block, so that no link is lost; this part grows with the
-square of the texts that share a band but are no near duplicates. ``exhaustive`` does so from the
-start, without hubs. Texts that differ only in case and white space are one from the start.
+copies, and the most linked ones of two different groups. Each text is compared with one hub that it
+meets, that with most links. What is left are bands whose texts still belong to several groups. There
+every text outside the band's largest group is compared with all texts of other groups, where they
+are: a task gets a block of texts and returns only links that join two groups, so that no link is
+lost and there are never more links than texts. The time of this part grows with the number of such
+texts times the size of their band. ``exhaustive`` does so from the start, without hubs. Texts that
+differ only in case and white space are one from the start.
 
 Texts of one to four words are a single run. Texts without a word are copies of each other. A null
 text is a group of its own. An empty table gives an empty result. Rows with equal keys get the
@@ -51,8 +51,8 @@ RUN = 5
 REGISTERS, ROWS = 80, 4
 #: Entries that each one is compared with in the sorted list.
 NEIGHBOURS = 3
-#: Texts of a band that are compared with each other at once, about.
-BLOCK = 1000
+#: Texts of a band that are compared with each other at once, and their characters, about.
+BLOCK, BLOCK_CHARACTERS = 1000, 8_000_000
 #: Weighted runs handled at once; bounds the memory of a task.
 AT_ONCE = 400_000
 
@@ -143,43 +143,40 @@ def neighbours(listed: DataFrame, least: float) -> DataFrame:
             .groupBy("a", "b").agg(F.max("share").alias("share")))
 
 
-def _promising(a: np.ndarray, b: np.ndarray, apart: np.ndarray, smaller: np.ndarray, least: float, likely: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which signatures of ``a`` and ``b`` to compare by text, and which pairs are candidates at all.
+def bridges(texts: list[str], group: np.ndarray, asks: np.ndarray, asked: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links between different groups of ``texts``, from those that ask to those that are asked.
 
-    Of its candidates each text gets the ``most`` that it resembles most, and the ``most`` that have most
-    ``likely`` partners themselves. The text of the smaller group chooses: ``smaller`` is the sign of the
-    size of the group in ``a`` less that in ``b``.
+    A link that only joins what earlier ones have joined is left out.
     """
-    equal = np.zeros((len(a), len(b)), np.uint8)
-    for one, other in zip(a.T, b.T):
-        equal += one[:, None] == other
-    possible = apart & (equal >= least * REGISTERS)
-    picked = np.zeros_like(possible)
-    for score, chosen, allowed in ((equal, picked, possible & (smaller <= 0)), (equal.T, picked.T, (possible & (smaller >= 0)).T)):
-        partners = (allowed & (score >= likely * REGISTERS)).sum(axis=0)
-        for rank in (score.astype(np.int32), partners * (REGISTERS + 1) + score):
-            rank = np.where(allowed, rank, -1)
-            top = np.argpartition(-rank, most - 1, axis=1)[:, :most] if most < rank.shape[1] else np.arange(rank.shape[1])[None]
-            chosen[np.arange(len(rank))[:, None], top] |= np.take_along_axis(rank, np.broadcast_to(top, (len(rank), top.shape[1])), 1) >= 0
-    return picked, possible
-
-
-def _across(batches: Iterator[pd.DataFrame], least: float, likely: float, most: int) -> Iterator[pd.DataFrame]:
-    """Promising pairs of each two blocks of a band; ``more`` tells that the blocks have others."""
+    runs, group = [word_runs(t) for t in texts], group.copy()
+    distinct = np.array([len(r) for r in runs])
+    owner = np.repeat(np.arange(len(runs)), distinct)
+    run = np.unique(np.fromiter((hash(r) for own in runs for r in own), np.int64, len(owner)), return_inverse=True)[1]
+    times = np.fromiter((n for own in runs for n in own.values()), float, len(owner))
+    weight = np.bincount(owner, times, len(runs))
+    repeats, part = weight > distinct, times / weight[owner]
+    for x in np.flatnonzero(asks):
+        of_x = np.zeros(run.max(initial=0) + 1)
+        of_x[run[owner == x]] = part[owner == x]
+        shared = of_x[run]
+        common = np.bincount(owner, shared > 0, len(runs))
+        near = common >= threshold * (distinct + distinct[x] - common) - 1e-6
+        if repeats.any():  # the weighted similarity is at most the common part of the weights
+            near |= (repeats | repeats[x]) & (np.bincount(owner, np.minimum(shared, part), len(runs)) >= threshold - 1e-6)
+        for y in np.flatnonzero(near & asked & (group != group[x])):
+            if group[y] != group[x] and similarity(runs[x], runs[y]) >= threshold:
+                group[group == group[y]] = group[x]
+                yield x, y
+
+
+def _across(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """The ``bridges`` of each block of texts of a band."""
     for batch in batches:
-        for first, second, members in zip(batch["first"], batch["second"], batch["members"]):
-            node, root = (np.array([m[c] for m in members], object) for c in ("node", "root"))
-            block = np.array([m["block"] for m in members])
-            lines = np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(len(members), -1)
-            group = np.unique(root, return_inverse=True)[1]
-            a, b = np.flatnonzero(block == first), np.flatnonzero(block == second)
-            if not len(a) or not len(b):
-                continue
-            size = np.bincount(group)[group]
-            picked, possible = _promising(lines[a], lines[b], group[a][:, None] != group[b],
-                                          np.sign(size[a][:, None] - size[b]), least, likely, most)
-            x, y = np.nonzero(picked)
-            yield pd.DataFrame({"a": node[a[x]], "b": node[b[y]], "more": bool((possible & ~picked).any())})
+        for members in batch["members"]:
+            node, root, text, asks, asked = ([m[c] for m in members] for c in ("node", "root", "text", "asks", "asked"))
+            group = np.unique(np.array(root, object), return_inverse=True)[1]
+            found = list(bridges(text, group, np.array(asks), np.array(asked), threshold))
+            yield pd.DataFrame({"a": [node[x] for x, _ in found], "b": [node[y] for _, y in found]})
 
 
 def _bands() -> Column:
@@ -189,45 +186,52 @@ def _bands() -> Column:
 
 
 def shared_bands(texts: DataFrame) -> DataFrame:
-    """``band, node`` for every band that a node of ``texts`` (``node, signature``) shares with another one."""
-    listed = texts.select(F.explode(_bands()).alias("band"), "node")
+    """``band, node, length`` for every band that a node of ``texts`` (``node, length, signature``) shares with another one."""
+    listed = texts.select(F.explode(_bands()).alias("band"), "node", "length")
     shared = listed.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("band")
     return listed.join(shared.hint("merge"), "band", "left_semi").distinct()
 
 
-@F.pandas_udf(T.DoubleType())
-def equal_share(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The share of registers in which two texts agree, for the closest of their one or two signatures."""
-    if not len(a):
-        return pd.Series(dtype=float)
-    ones, others = ([np.frombuffer(b"".join(s[i] for s in side), np.uint8).reshape(len(side), -1) for i in (0, -1)] for side in (a, b))
-    return pd.Series(np.max([(x == y).mean(axis=1) for x in ones for y in others], axis=0))
-
-
 def choose_hubs(rooted: DataFrame) -> DataFrame:
     """``band, hubs`` for each band of ``rooted`` (``band, node, root, degree``) with several roots.
 
     The hubs are the text with most links, and the most linked ones of the band's first and last group.
     """
-    text = F.struct("node", "root")
+    text = F.struct("degree", "node", "root")
     best = rooted.groupBy("band").agg(
         F.max_by(text, F.struct("degree", "node")).alias("most"), F.min_by(text, F.struct("root", -F.col("degree"), "node")).alias("low"),
         F.max_by(text, F.struct("root", "degree", "node")).alias("high"))
     return best.where("low.root != high.root").select("band", F.array_distinct(F.array("most", "low", "high")).alias("hubs"))
 
 
-def across_groups(listed: DataFrame, least: float, likely: float, most: int) -> DataFrame:
-    """Distinct pairs ``a > b`` of ``listed`` (``band, node, root, signature``) that share a band, but no root."""
-    mixed = (listed.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (listed.join(mixed.hint("merge"), "band").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    pairs = (dealt.groupBy("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-             .agg(F.collect_list(F.struct("node", "root", "signature", "block")).alias("members"))
-             .select("first", "second", "members")
-             .mapInPandas(lambda batches: _across(batches, least, likely, most), "a binary, b binary, more boolean"))
-    return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
+def across_groups(rooted: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join the groups of every band of ``rooted`` (``band, node, length, root``) whose texts are similar enough.
+
+    Bands with the same texts are searched once. Texts of a band's largest group are dealt to blocks and only
+    asked; all others also ask, in parts of their own, and each part meets each block.
+    """
+    groups = rooted.groupBy("band", "root").agg(
+        F.count("*").alias("n"), F.sum("length").alias("length"), F.bit_xor(F.xxhash64("node")).alias("mark"), F.min("node").alias("low"), F.max("node").alias("high"))
+
+    def blocks(n: Column, length: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK, length / BLOCK_CHARACTERS, F.lit(1))).cast("int")
+
+    largest = F.max(F.struct("n", "length", "root"))
+    mixed = (groups.groupBy("band").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("length").alias("length"), largest.alias("main"),
+        F.bit_xor("mark").alias("mark"), F.min("low").alias("low"), F.max("high").alias("high")).where("groups > 1")
+        .groupBy("n", "mark", "low", "high").agg(F.min(F.struct("band", "length", "main")).alias("one"))
+        .select("one.band", F.col("one.main.root").alias("main"), blocks(F.col("n"), F.col("one.length")).alias("blocks"),
+                blocks(F.col("n") - F.col("one.main.n"), F.col("one.length") - F.col("one.main.length")).alias("parts")))
+    asks, block, part = F.col("root") != F.col("main"), F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node"), "parts")
+    met = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(block.alias("block"), p.cast("long").alias("part")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.cast("long").alias("block"), part.alias("part")))
+    dealt = (rooted.join(mixed.hint("merge"), "band")
+             .withColumn("at", F.explode(F.when(asks, F.array_union(met, asking)).otherwise(met)))
+             .select("band", "at", "node", "root", (asks & (F.col("at.part") == part)).alias("asks"), (F.col("at.block") == block).alias("asked")))
+    return (dealt.join(texts.hint("merge"), "node").groupBy("band", "at")
+            .agg(F.collect_list(F.struct("node", "root", "text", "asks", "asked")).alias("members")).select("members")
+            .mapInPandas(lambda batches: _across(batches, threshold), "a binary, b binary"))
 
 
 def word_runs(text: str) -> Counter:
@@ -258,13 +262,6 @@ def text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(runs(x), runs(y)) for x, y in zip(a, b)], dtype=float)
 
 
-def resembling(pairs: DataFrame, signs: DataFrame, least: float) -> DataFrame:
-    """The stored ``pairs`` whose signatures (``node, signatures``) agree in a share of ``least`` or more."""
-    left, right = (signs.select(F.col("node").alias(n), F.col("signatures").alias(f"of_{n}")) for n in "ab")
-    both = spread_join(pairs, left, "a", by="b").join(right.hint("merge"), "b")
-    return both.where(equal_share("of_a", "of_b") >= least).select("a", "b")
-
-
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The stored ``pairs`` whose texts (``node, text``) are similar enough. Many pairs may have the same ``a``."""
     left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
@@ -285,54 +282,36 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     node = F.unhex(F.md5(F.array_join(words(F.lower(text)), " ")))
     runs = docs.where(F.col(text).isNotNull()).select(
-        F.col(key).alias("key"), node.alias("node"), run_hashes(F.col(text)).alias("runs"))
+        F.col(key).alias("key"), node.alias("node"), F.length(text).alias("length"), run_hashes(F.col(text)).alias("runs"))
     signed = stored("signed", runs.mapInPandas(
-        _signed, T.StructType([runs.schema["key"], runs.schema["node"], T.StructField("signatures", T.ArrayType(T.BinaryType()))])))
+        _signed, T.StructType([*runs.schema[:-1], T.StructField("signatures", T.ArrayType(T.BinaryType()))])))
     # a pair at the threshold has a share of equal registers below this with a probability of 1 in 100,000
     least = threshold - 4.3 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
-    signs = stored("signatures", signed.groupBy("node").agg(F.first("signatures").alias("signatures")))
-    single = signs.select("node", F.explode("signatures").alias("signature"))
+    signs = stored("signatures", signed.groupBy("node").agg(F.first("signatures").alias("signatures"), F.max("length").alias("length")))
+    single = signs.select("node", "length", F.explode("signatures").alias("signature"))
     banded = stored("bands", shared_bands(single))
     texts = stored("texts", docs.where(F.col(text).isNotNull()).select(node.alias("node"), F.col(text).alias("text"))
                    .join(banded.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
 
-    def with_signatures(bands: DataFrame) -> DataFrame:
-        return bands.join(single.hint("merge"), "node").where(F.array_contains(_bands(), F.col("band")))
-
-    near = neighbours(with_signatures(banded), least)
-    compared = stored("closest", near.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")))
-    links = stored("closest-links", verified(compared, texts, threshold))
-    groups, turn, most = components(links, f"{work}/closest-groups"), 0, 1
-    while True:
-        if exhaustive:
-            rooted = with_signatures(banded).join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-            pairs, most = across_groups(rooted, least, threshold, most), most * 64
-        else:
-            degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-            known = groups.join(degrees, "node")
-            rooted = stored(f"rooted-{turn}", banded.join(known.hint("merge"), "node", "left").select(
-                "band", "node", F.coalesce("root", "node").alias("root"), F.coalesce("degree", F.lit(0)).alias("degree")))
-            # groups only grow, so a band that has become one group has no hubs and needs no further round
-            chosen = stored(f"hubs-{turn}", choose_hubs(rooted))
-            met = stored(f"met-{turn}", spread_join(rooted, chosen, "band", by="node").select(
-                "band", "node", F.expr("exists(hubs, h -> h.node = node)").alias("led"),
-                F.expr("transform(filter(hubs, h -> h.root != root), h -> h.node)").alias("others")))
-            pairs = met.select(F.explode("others").alias("a"), F.col("node").alias("b"), F.lit(False).alias("more"))
-        same = (F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        pairs = stored(f"pairs-{turn}", pairs.select("a", "b", "more", *same).dropDuplicates(["low", "high"]))
-        fresh = stored(f"fresh-{turn}", pairs.join(compared.select(*same), ["low", "high"], "left_anti").select("a", "b"))
-        close = fresh if exhaustive else stored(f"close-{turn}", resembling(fresh, signs, least))
-        found = stored(f"links-{turn}", verified(close, texts, threshold))
-        added = not found.isEmpty()
-        if added:
-            links = links.union(found)
-            groups = components(links, f"{work}/groups-{turn}")
-        if exhaustive and pairs.where("more").isEmpty():
-            break
-        if not exhaustive:
-            banded = met.where("NOT led").select("band", "node")  # a hub has met all others of its band
-            exhaustive = not added
-        compared, turn = compared.union(fresh), turn + 1
+    listed = banded.join(single.drop("length").hint("merge"), "node").where(F.array_contains(_bands(), F.col("band")))
+    near = neighbours(listed, least)
+    closest = stored("closest", near.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")))
+    links = stored("closest-links", verified(closest, texts, threshold))
+    groups = components(links, f"{work}/closest-groups")
+    if not exhaustive:
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        rooted = stored("rooted-0", banded.join(groups.join(degrees, "node").hint("merge"), "node", "left").select(
+            "band", "node", F.coalesce("root", "node").alias("root"), F.coalesce("degree", F.lit(0)).alias("degree")))
+        hubs = stored("hubs-0", choose_hubs(rooted))
+        met = spread_join(rooted, hubs, "band", by="node").select(
+            "node", F.array_max(F.filter("hubs", lambda h: h["root"] != F.col("root"))).alias("hub"))
+        pairs = stored("pairs-0", met.groupBy("node").agg(F.max("hub").alias("hub")).where("hub IS NOT NULL")
+                       .select(F.col("hub.node").alias("a"), F.col("node").alias("b")))
+        links = links.union(stored("links-0", verified(pairs, texts, threshold)))
+        groups = components(links, f"{work}/groups-0")
+    rooted = stored("rooted-1", banded.join(groups.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    found = stored("links-1", across_groups(rooted, texts, threshold))
+    groups = components(links.union(found), f"{work}/groups-1")
     placed = signed.select("key", "node").join(groups, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
     named = placed.join(placed.groupBy("root").agg(F.min("key").alias("group_id")), "root").select("key", "group_id")
     alone = docs.where(F.col(text).isNull()).select(F.col(key).alias("key"), F.col(key).alias("group_id"))
