@@ -20,10 +20,10 @@ several groups gets up to three hubs: the text with most links so far, such as t
 copies, and the most linked ones of two different groups. Each text is compared with one hub that it
 meets, that with most links. What is left are bands whose texts still belong to several groups. There
 every text outside the band's largest group is compared with all texts of other groups, where they
-are: a task gets a block of texts and returns only links that join two groups, so that no group
-stays apart for want of a link and a task returns fewer links than it has groups. The time of this part grows with the number of such
-texts times the size of their band. ``exhaustive`` does so from the start, without hubs. Texts that
-differ only in case and white space are one from the start.
+are: a task gets a block of texts and returns only links that join two groups, fewer than it has
+groups. The time of this part grows with the number of such texts times the size of their band.
+``exhaustive`` does so from the start, without hubs. Texts that differ only in case and white space
+are one from the start.
 
 Texts of one to four words are a single run. Texts without a word are copies of each other. A null
 text is a group of its own. An empty table gives an empty result. Rows with equal keys get the
